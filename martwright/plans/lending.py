@@ -14,6 +14,7 @@ users, employees, conditions) are broadcast after a size check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import (decode_values, full_name, normalize_numeric_id, number_to_text,
                                   run_timestamp, text_prefix, text_to_int)
-from martwright.operators.refresh import layered_refresh, refresh_key_set, replace_by_key
+from martwright.operators.refresh import layered_refresh, prospect_keys, refresh_key_set, replace_by_key
 from martwright.operators.relational import (broadcast_if_small, conform_types, join_theta_left,
                                              join_with_multiplicity, lookup_composite, lookup_typed_code,
                                              project_rename, restrict_to_keys, self_join_composite)
@@ -341,3 +342,66 @@ def customer_reference_report(references: DataFrame, addresses: DataFrame, citie
     n1 = reference_rows(references, addresses, cities, taluks, towns, k1, as_of, match_town_state)
     n2 = reference_rows(references, addresses, cities, taluks, towns, k2, as_of, match_town_state)
     return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")
+
+
+# -- the monthly run ----------------------------------------------------------
+
+@dataclass
+class LendingSources:
+    """Inputs of the monthly run. The bureau enquiry and customer tables default
+    to the main ones when a system keeps both in one place."""
+    proposals: DataFrame
+    enquiries: DataFrame
+    customer_details: DataFrame
+    remarks: DataFrame
+    scans: DataFrame
+    holds: DataFrame
+    deviations: DataFrame
+    reasons: DataFrame
+    towns: DataFrame
+    conditions: DataFrame
+    deviation_master: DataFrame
+    users: DataFrame
+    employees: DataFrame
+    references: DataFrame
+    addresses: DataFrame
+    cities: DataFrame
+    taluks: DataFrame
+    bureau_enquiries: DataFrame | None = None
+    bureau_customer_details: DataFrame | None = None
+
+
+def lending_month_refresh(store, src: LendingSources, as_of: datetime) -> DataFrame:
+    """Refresh all five reports against their published snapshots and publish new versions.
+
+    Each report reads its last published version as prior, is rebuilt for
+    the proposal list and this month's prospects, and is published as a new
+    version (see :class:`martwright.sources.snapshots.SnapshotStore`).
+    Returns one row per report: ``report, version, rows``.
+    """
+    prospects = prospect_keys(src.enquiries, src.customer_details, as_of)
+    bureau = prospect_keys(src.bureau_enquiries or src.enquiries,
+                           src.bureau_customer_details or src.customer_details, as_of)
+    builds = {
+        "tbl_trn_document_remarks": lambda prior: document_remarks_report(src.remarks, src.proposals, prior),
+        "tbl_trn_document_scaning": lambda prior: document_scanning_report(src.scans, src.proposals, prospects,
+                                                                           prior),
+        "tbl_trn_deferral": lambda prior: deferral_report(src.holds, src.reasons, src.conditions, src.proposals,
+                                                          prospects, prior, as_of),
+        "tbl_trn_deviation": lambda prior: deviation_report(src.deviations, src.deviation_master, src.users,
+                                                            src.employees, src.reasons, src.proposals, prospects,
+                                                            prior, as_of),
+        "tbl_trn_bureau_customer_referance": lambda prior: customer_reference_report(
+            src.references, src.addresses, src.cities, src.taluks, src.towns, src.proposals, bureau, prior, as_of),
+    }
+    parts = []
+    for report, build in builds.items():
+        published = store.refresh(report, REPORTS[report], build)
+        version = store.published(report)[0]
+        parts.append(published.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(report).alias("report"), F.lit(version).cast("bigint").alias("version"),
+                             F.col("rows").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
