@@ -156,6 +156,15 @@ def customer_payment_totals_job(spark: SparkSession, data_dir: str) -> DataFrame
     return retail.customer_payment_totals(payments, orders)
 
 
+RETAIL_BUILD_SQL = """
+SELECT 'stg_customers' AS relation, 'view' AS materialization, count(*) AS rows FROM raw_customers
+UNION ALL SELECT 'stg_orders', 'view', count(*) FROM raw_orders
+UNION ALL SELECT 'stg_payments', 'view', count(*) FROM raw_payments
+UNION ALL SELECT 'customers', 'table', count(*) FROM raw_customers
+UNION ALL SELECT 'orders', 'table', count(*) FROM raw_orders
+"""
+
+
 def retail_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw tables as views, rebuild both mart tables, report what was published."""
     root = fresh_dir(spark, "retail-build")
@@ -163,6 +172,50 @@ def retail_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.retail_build(*_raw(spark, data_dir), database=MART_DATABASE, location_root=root)
 
 
+RETAIL_TESTS_SQL = f"""
+WITH mart AS ({ORDER_MART_SQL}),
+dup AS (
+  SELECT 'stg_customers' AS relation, 'customer_id' AS column_name, count(*) AS violations
+  FROM (SELECT id FROM raw_customers WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'customers', 'customer_id', count(*)
+  FROM (SELECT id FROM raw_customers WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'stg_orders', 'order_id', count(*)
+  FROM (SELECT id FROM raw_orders WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'orders', 'order_id', count(*)
+  FROM (SELECT order_id FROM mart WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1)
+  UNION ALL SELECT 'stg_payments', 'payment_id', count(*)
+  FROM (SELECT id FROM raw_payments WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+nn AS (
+  SELECT 'stg_customers' AS relation, 'customer_id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS violations FROM raw_customers
+  UNION ALL SELECT 'customers', 'customer_id', count(*) FILTER (WHERE id IS NULL) FROM raw_customers
+  UNION ALL SELECT 'stg_orders', 'order_id', count(*) FILTER (WHERE id IS NULL) FROM raw_orders
+  UNION ALL SELECT 'stg_payments', 'payment_id', count(*) FILTER (WHERE id IS NULL) FROM raw_payments
+  UNION ALL SELECT 'orders', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'credit_card_amount', count(*) FILTER (WHERE credit_card_amount IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'coupon_amount', count(*) FILTER (WHERE coupon_amount IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'bank_transfer_amount', count(*) FILTER (WHERE bank_transfer_amount IS NULL) FROM mart
+  UNION ALL SELECT 'orders', 'gift_card_amount', count(*) FILTER (WHERE gift_card_amount IS NULL) FROM mart),
+acc AS (
+  SELECT 'stg_orders' AS relation, 'status' AS column_name, count(DISTINCT status) AS violations FROM raw_orders
+  WHERE status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+  UNION ALL SELECT 'orders', 'status', count(DISTINCT status) FROM mart
+  WHERE status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+  UNION ALL SELECT 'stg_payments', 'payment_method', count(DISTINCT payment_method) FROM raw_payments
+  WHERE payment_method NOT IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')),
+rel AS (
+  SELECT 'orders' AS relation, 'customer_id' AS column_name, count(*) AS violations FROM mart m
+  WHERE m.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_customers c WHERE c.id = m.customer_id)),
+tests AS (
+  SELECT relation, column_name, 'unique' AS test, violations FROM dup
+  UNION ALL SELECT relation, column_name, 'not_null', violations FROM nn
+  UNION ALL SELECT relation, column_name, 'accepted_values', violations FROM acc
+  UNION ALL SELECT relation, column_name, 'relationships', violations FROM rel)
+SELECT relation, column_name, test, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM tests
+"""
+
+
 def retail_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twenty declared data tests on the staged views and marts."""
     return retail.retail_tests(retail.retail_models(*_raw(spark, data_dir)))

@@ -14,6 +14,8 @@ CASES = [
     (jobs.order_payment_amounts_job, jobs.ORDER_PAYMENT_AMOUNTS_SQL),
     (jobs.customer_order_activity_job, jobs.CUSTOMER_ORDER_ACTIVITY_SQL),
     (jobs.customer_payment_totals_job, jobs.CUSTOMER_PAYMENT_TOTALS_SQL),
+    (jobs.retail_build_job, jobs.RETAIL_BUILD_SQL),
+    (jobs.retail_tests_job, jobs.RETAIL_TESTS_SQL),
     (jobs.check_unique_job, jobs.CHECK_UNIQUE_SQL),
     (jobs.check_not_null_job, jobs.CHECK_NOT_NULL_SQL),
     (jobs.check_accepted_values_job, jobs.CHECK_ACCEPTED_VALUES_SQL),
