@@ -8,12 +8,18 @@ declared type fail the job instead of turning into NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from martwright.sources.catalog import materialize_table
 from martwright.sources.tables import RETAIL_SCHEMAS
 
 
+# Read in place of a quoted empty string, so that it stays distinct from an
+# unquoted empty field (NULL); turned back into '' after parsing.
+_QUOTED_EMPTY = "\ue000"
+
+
 def load_seed(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Load a headed CSV file (or folder of them) as a typed table.
 
@@ -25,12 +31,15 @@ def load_seed(spark: SparkSession, path: str, schema: str | StructType | None =
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY))
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in text
+                       else F.col(c) for c in df.columns])
 
 
 def load_retail_seeds(spark: SparkSession, paths: dict[str, str], database: str | None = None,
