@@ -9,12 +9,14 @@ broadcast only from measured shuffle sizes and splits skewed partitions.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from martwright.functions import MONEY_SUM, run_timestamp, varchar
+from martwright.functions import run_timestamp, varchar
 
 # Row bound under which a lookup master is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,8 +32,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
     unhinted, so the join shuffles both sides instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return broadcast_all_if_small({"df": df}, max_rows)["df"]
+
+
+def small_frames(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """Which frames have at most ``max_rows`` rows, checked by a single job."""
+    counts = None
+    for name, df in frames.items():
+        one = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        counts = one if counts is None else counts.unionByName(one)
+    return {r["name"]: r["n"] <= max_rows for r in counts.collect()}
+
+
+def broadcast_all_if_small(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several lookups at once, checked by a single job."""
+    small = small_frames(frames, max_rows)
+    return {name: F.broadcast(df) if small[name] else df for name, df in frames.items()}
 
 
 # -- projections -------------------------------------------------------------
@@ -209,16 +225,19 @@ def lookup_typed_code(df: DataFrame, dim: DataFrame, on: tuple[str, str], type_c
 
 
 def join_theta_left(df: DataFrame, dim: DataFrame, condition: Column,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt_buckets: int = 64) -> DataFrame:
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt_buckets: int = 64,
+                    dim_is_small: bool | None = None) -> DataFrame:
     """Left join whose condition reads only ``df``'s columns.
 
     A row passing ``condition`` pairs with every row of ``dim``; any other row
     gets NULLs. Written as an equi-join on a constant marker so no nested loop
     is planned: a size-checked ``dim`` is broadcast; a larger one is copied
     into ``salt_buckets`` salts so passing rows spread over many tasks.
+    ``dim_is_small`` skips the size check when the caller has done it.
     """
-    n = dim.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+    if dim_is_small is None:
+        dim_is_small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    if dim_is_small:
         marked = df.withColumn("_theta", F.when(condition, F.lit(0)))
         d = F.broadcast(dim.withColumn("_theta_dim", F.lit(0)))
         joined = marked.join(d, marked["_theta"] == d["_theta_dim"], "left")
@@ -232,6 +251,29 @@ def join_theta_left(df: DataFrame, dim: DataFrame, condition: Column,
 
 # -- aggregations ------------------------------------------------------------
 
+def exact_sum_parts(df: DataFrame, amount: str):
+    """How to sum a money column exactly and fast.
+
+    Returns ``(addend, finish)``: sum ``addend`` with ``F.sum`` (NULLs
+    skipped as usual) and pass the sum to ``finish`` to get the SQL result
+    type. A decimal that fits a long (precision <= 18) is summed as its
+    unscaled long value, which avoids big-decimal arithmetic per row in the
+    aggregation buffers, and converted back exactly at the end; the result
+    type is the one ``SUM`` gives (precision + 10). A long overflow fails the
+    job under ANSI mode rather than wrapping. Other types sum as they are.
+    """
+    dtype = df.schema[amount].dataType
+    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
+        scale, precision = dtype.scale, min(38, dtype.precision + 10)
+        addend = (F.col(amount) * F.lit(10 ** scale)).cast("bigint")
+
+        def finish(total: Column) -> Column:
+            return (total.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(
+                f"decimal({precision},{scale})")
+        return addend, finish
+    return F.col(amount), lambda total: total
+
+
 def activity_summary(df: DataFrame, key: str, date_col: str, key_alias: str | None = None) -> DataFrame:
     """Per key: earliest and latest date (NULLs skipped) and the number of rows."""
     return (df.groupBy(F.col(key).alias(key_alias or key))
@@ -249,11 +291,12 @@ def sum_via_parent(child: DataFrame, parent: DataFrame, child_key: str, parent_k
     parent form one NULL group. The child is summed per key first, so the
     join sees one row per key however skewed the child is.
     """
-    per_key = child.groupBy(F.col(child_key).alias("_svp_key")).agg(F.sum(value).alias("_svp_sum"))
+    addend, finish = exact_sum_parts(child, value)
+    per_key = child.groupBy(F.col(child_key).alias("_svp_key")).agg(F.sum(addend).alias("_svp_sum"))
     p = parent.select(F.col(parent_key).alias("_svp_pkey"), F.col(group_col).alias("_svp_group"))
     joined = per_key.join(p, per_key["_svp_key"] == p["_svp_pkey"], "left")
     return (joined.groupBy(F.col("_svp_group").alias(group_col))
-            .agg(F.sum("_svp_sum").cast(MONEY_SUM).alias(alias)))
+            .agg(finish(F.sum("_svp_sum")).alias(alias)))
 
 
 def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], amount: str,
@@ -265,10 +308,12 @@ def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], amo
     of its contributions are NULL. Unlisted categories count in the total.
     One aggregation, with map-side partial sums.
     """
-    aggs = [F.sum(F.when(F.col(category) == F.lit(v), F.col(amount)).otherwise(F.lit(0)))
-            .cast(MONEY_SUM).alias(f"{v}_amount") for v in values]
-    aggs.append(F.sum(amount).cast(MONEY_SUM).alias(total_alias))
-    return df.groupBy(key).agg(*aggs)
+    addend, finish = exact_sum_parts(df, amount)
+    prepared = df.select(key, category, addend.alias("_addend"))
+    aggs = [finish(F.sum(F.when(F.col(category) == F.lit(v), F.col("_addend")).otherwise(F.lit(0))))
+            .alias(f"{v}_amount") for v in values]
+    aggs.append(finish(F.sum("_addend")).alias(total_alias))
+    return prepared.groupBy(key).agg(*aggs)
 
 
 # -- set operations ----------------------------------------------------------

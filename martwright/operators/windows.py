@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +47,12 @@ def global_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str =
     ensure_checkpoint_dir(spark)
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Kept while range bounds are sampled and rows shuffled, so the input's
+    # plan runs once rather than once per pass; recomputed if a block is lost.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    source.unpersist()
     part = F.shiftright(F.col("_pos"), _INDEX_BITS)
     index = F.col("_pos").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

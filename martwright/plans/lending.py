@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from martwright.functions import (decode_values, full_name, normalize_numeric_id, number_to_text,
                                   run_timestamp, text_prefix, text_to_int)
 from martwright.operators.refresh import layered_refresh, prospect_keys, refresh_key_set, replace_by_key
-from martwright.operators.relational import (broadcast_if_small, conform_types, join_theta_left,
+from martwright.operators.relational import (broadcast_all_if_small, broadcast_if_small, conform_types,
+                                             join_theta_left, small_frames,
                                              join_with_multiplicity, lookup_composite, lookup_typed_code,
                                              project_rename, restrict_to_keys, self_join_composite)
 from martwright.operators.windows import global_sequence, latest_per_key
@@ -141,17 +142,20 @@ def document_scanning_report(scans: DataFrame, proposal_keys: DataFrame, prospec
 
 # -- deferral (payment holds) -------------------------------------------------
 
-def hold_reason(holds: DataFrame, reasons: DataFrame) -> DataFrame:
+def hold_reason(holds: DataFrame, reasons: DataFrame, checked: bool = False) -> DataFrame:
     """Attach ``hold_reason``: the description of a matching reason of type ``HP``.
 
     The type is tested after the join, so a code with several types gives
-    several rows, at most one of them with a reason.
+    several rows, at most one of them with a reason. ``checked`` means the
+    caller has already size-checked (and hinted) the reason master.
     """
-    return lookup_typed_code(holds, broadcast_if_small(reasons), ("szreasoncode", "sz_reason_code"),
+    return lookup_typed_code(holds, reasons if checked else broadcast_if_small(reasons),
+                             ("szreasoncode", "sz_reason_code"),
                              "sz_reason_type_code", "sz_reason_desc", {"hold_reason": "HP"})
 
 
-def hold_document(holds: DataFrame, conditions: DataFrame, by_code: bool = False) -> DataFrame:
+def hold_document(holds: DataFrame, conditions: DataFrame, by_code: bool = False,
+                  conditions_small: bool | None = None) -> DataFrame:
     """Attach ``document_name`` from the general-condition master.
 
     By default the master is consulted only when a hold's document code
@@ -159,14 +163,20 @@ def hold_document(holds: DataFrame, conditions: DataFrame, by_code: bool = False
     the hold. ``by_code`` instead matches the document code to the master's
     ``doc_code``. Either way the name is the description of an entry of
     system ``001`` and condition ``HOLDPAYMENTDOCUMENT``, else NULL.
+    ``conditions_small`` is the outcome of a size check the caller already ran.
     """
     gc = conditions.select(F.col("szsystemname").alias("_gc_system"), F.col("szcondition").alias("_gc_condition"),
                            F.col("szdesc").alias("_gc_desc"),
                            *([F.col("doc_code").alias("_gc_code")] if by_code else []))
     if by_code:
-        joined = holds.join(broadcast_if_small(gc), holds["szdoccode"] == F.col("_gc_code"), "left")
+        if conditions_small is None:
+            gc = broadcast_if_small(gc)
+        elif conditions_small:
+            gc = F.broadcast(gc)
+        joined = holds.join(gc, holds["szdoccode"] == F.col("_gc_code"), "left")
     else:
-        joined = join_theta_left(holds, gc, F.col("szdoccode") == F.col("szloanapplnno"))
+        joined = join_theta_left(holds, gc, F.col("szdoccode") == F.col("szloanapplnno"),
+                                 dim_is_small=conditions_small)
     name = F.when((F.col("_gc_system") == HOLD_DOCUMENT_SYSTEM) & (F.col("_gc_condition") == HOLD_DOCUMENT_CONDITION),
                   F.col("_gc_desc"))
     return joined.withColumn("document_name", name).drop(*[c for c in joined.columns if c.startswith("_gc_")])
@@ -176,7 +186,9 @@ def deferral_rows(holds: DataFrame, reasons: DataFrame, conditions: DataFrame, k
                   as_of: datetime | None, doc_by_code: bool = False) -> DataFrame:
     """Report rows for the holds of the given applications (all holds when ``keys`` is None)."""
     h = holds if keys is None else restrict_to_keys(holds, keys, "szloanapplnno")
-    h = hold_document(hold_reason(h, reasons), conditions, by_code=doc_by_code)
+    small = small_frames({"reasons": reasons, "conditions": conditions})
+    h = hold_reason(h, F.broadcast(reasons) if small["reasons"] else reasons, checked=True)
+    h = hold_document(h, conditions, by_code=doc_by_code, conditions_small=small["conditions"])
     return h.select(
         F.col("szloanapplnno").alias("propno"), F.col("isrno").alias("sl_no"), "document_name", "hold_reason",
         F.col("iholdpercent").alias("hold_percent"), F.col("fholdamount").alias("hold_amount"),
@@ -197,15 +209,15 @@ def deferral_report(holds: DataFrame, reasons: DataFrame, conditions: DataFrame,
 
 # -- deviation ----------------------------------------------------------------
 
-def approver_designation(deviations: DataFrame, employees: DataFrame) -> DataFrame:
+def approver_designation(deviations: DataFrame, employees: DataFrame, checked: bool = False) -> DataFrame:
     """Attach ``approval_userid`` (approver, else creator) and its ``approval_designation``.
 
     Employees match on their number read as a number and written back, so
     ``'00123'`` in the master matches user ``'123'``; only the employee side
     is normalised. No match gives ``''``.
     """
-    emp = broadcast_if_small(employees.select(normalize_numeric_id("emp_no").alias("_emp_key"),
-                                              F.col("designation").alias("_designation")))
+    emp = employees.select(normalize_numeric_id("emp_no").alias("_emp_key"), F.col("designation").alias("_designation"))
+    emp = emp if checked else broadcast_if_small(emp)
     approver = F.coalesce(F.col("sz_approval_userid"), F.col("sz_userid"))
     joined = deviations.withColumn("approval_userid", approver)
     joined = joined.join(emp, joined["approval_userid"] == emp["_emp_key"], "left")
@@ -213,9 +225,10 @@ def approver_designation(deviations: DataFrame, employees: DataFrame) -> DataFra
             .drop("_emp_key", "_designation"))
 
 
-def deviation_reasons(deviations: DataFrame, reasons: DataFrame) -> DataFrame:
+def deviation_reasons(deviations: DataFrame, reasons: DataFrame, checked: bool = False) -> DataFrame:
     """Attach rejection (``reason``) and approval (``appr_reason``) reasons, routed by type."""
-    return lookup_typed_code(deviations, broadcast_if_small(reasons), ("sz_reason_code", "sz_reason_code"),
+    return lookup_typed_code(deviations, reasons if checked else broadcast_if_small(reasons),
+                             ("sz_reason_code", "sz_reason_code"),
                              "sz_reason_type_code", "sz_reason_desc",
                              {"reason": "DEV_REJ_REASON", "appr_reason": "DEV_APP_REASON"})
 
@@ -227,26 +240,38 @@ def deviation_status_and_level(deviations: DataFrame) -> DataFrame:
         "deviation_level": text_to_int("sz_severity")})
 
 
+def deviation_masters(deviation_master: DataFrame, users: DataFrame, employees: DataFrame | None,
+                      reasons: DataFrame) -> dict[str, DataFrame]:
+    """The deviation report's lookups, size-checked (and hinted) by one job."""
+    frames = {"deviation": deviation_master.select(F.col("sz_deviation_code").alias("_dev_code"),
+                                                   F.col("sz_deviation_desc").alias("deviation")),
+              "users": users.select(F.col("szuser_code").alias("_user_code"),
+                                    F.col("szuser_name").alias("apporved_by")),
+              "reasons": reasons}
+    if employees is not None:
+        frames["employees"] = employees
+    return broadcast_all_if_small(frames)
+
+
 def deviation_rows(deviations: DataFrame, deviation_master: DataFrame, users: DataFrame,
                    employees: DataFrame | None, reasons: DataFrame, keys: DataFrame,
-                   as_of: datetime | None, prospect_pass: bool = False) -> DataFrame:
+                   as_of: datetime | None, prospect_pass: bool = False,
+                   masters: dict[str, DataFrame] | None = None) -> DataFrame:
     """Report rows for the deviations of the given applications.
 
     The proposal pass takes the flag from ``c_status`` and resolves the
     approver and designation; the prospect pass takes the flag from
     ``c_user_specified_yn`` and leaves approver and designation NULL, so it
-    skips the employee lookup altogether.
+    skips the employee lookup altogether. ``masters`` are lookups already
+    prepared by :func:`deviation_masters`.
     """
+    m = masters or deviation_masters(deviation_master, users, None if prospect_pass else employees, reasons)
     td = restrict_to_keys(deviations, keys, "sz_application_no")
-    rd = broadcast_if_small(deviation_master.select(F.col("sz_deviation_code").alias("_dev_code"),
-                                                    F.col("sz_deviation_desc").alias("deviation")))
-    td = td.join(rd, td["sz_user_deviation_code"] == rd["_dev_code"], "left")
+    td = td.join(m["deviation"], td["sz_user_deviation_code"] == m["deviation"]["_dev_code"], "left")
     if not prospect_pass:
-        td = approver_designation(td, employees)
-    su = broadcast_if_small(users.select(F.col("szuser_code").alias("_user_code"),
-                                         F.col("szuser_name").alias("apporved_by")))
-    td = td.join(su, td["sz_approval_userid"] == su["_user_code"], "left")
-    td = deviation_status_and_level(deviation_reasons(td, reasons))
+        td = approver_designation(td, m["employees"], checked=True)
+    td = td.join(m["users"], td["sz_approval_userid"] == m["users"]["_user_code"], "left")
+    td = deviation_status_and_level(deviation_reasons(td, m["reasons"], checked=True))
     null_text = F.lit(None).cast("string")
     return td.select(
         F.col("sz_application_no").alias("propno"), F.col("i_deviation_srno").alias("activity_id"),
@@ -266,20 +291,23 @@ def deviation_report(deviations: DataFrame, deviation_master: DataFrame, users:
                      prospects: DataFrame, prior: DataFrame, as_of: datetime) -> DataFrame:
     """Two-pass refresh of the deviation report; the passes differ, so both run."""
     k1, k2 = _keys(proposal_keys), _keys(prospects)
-    n1 = deviation_rows(deviations, deviation_master, users, employees, reasons, k1, as_of)
-    n2 = deviation_rows(deviations, deviation_master, users, None, reasons, k2, as_of, prospect_pass=True)
+    m = deviation_masters(deviation_master, users, employees, reasons)
+    n1 = deviation_rows(deviations, deviation_master, users, employees, reasons, k1, as_of, masters=m)
+    n2 = deviation_rows(deviations, deviation_master, users, None, reasons, k2, as_of, prospect_pass=True, masters=m)
     return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")
 
 
 # -- personal references ------------------------------------------------------
 
 def latest_names(cities: DataFrame, taluks: DataFrame, towns: DataFrame,
-                 nulls_first: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Newest version of each city, taluk and town (ties: smallest description)."""
-    return (latest_per_key(cities, ["szstatecode", "szcitycode"], "dtuserdatetime", ["szdesc"], nulls_first),
-            latest_per_key(taluks, ["szstatecode", "sztalukcode"], "dtuserdatetime", ["sztalukdesc"], nulls_first),
-            latest_per_key(towns, ["szstatecode", "sztalukcode", "sztowncode"], "dtuserdatetime",
-                           ["sztowndesc"], nulls_first))
+                 nulls_first: bool = True) -> dict[str, DataFrame]:
+    """Newest version of each city, taluk and town (ties: smallest description), size-checked by one job."""
+    return broadcast_all_if_small({
+        "city": latest_per_key(cities, ["szstatecode", "szcitycode"], "dtuserdatetime", ["szdesc"], nulls_first),
+        "taluk": latest_per_key(taluks, ["szstatecode", "sztalukcode"], "dtuserdatetime", ["sztalukdesc"],
+                                nulls_first),
+        "town": latest_per_key(towns, ["szstatecode", "sztalukcode", "sztowncode"], "dtuserdatetime",
+                               ["sztowndesc"], nulls_first)})
 
 
 REFERENCE_ORDER = ("propno", "ref_type", "_srl", "ref_name", "relation", "address1", "address2", "landmark",
@@ -288,7 +316,8 @@ REFERENCE_ORDER = ("propno", "ref_type", "_srl", "ref_name", "relation", "addres
 
 def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFrame, taluks: DataFrame,
                    towns: DataFrame, keys: DataFrame, as_of: datetime | None,
-                   match_town_state: bool = False, nulls_first: bool = True) -> DataFrame:
+                   match_town_state: bool = False, nulls_first: bool = True,
+                   names: dict[str, DataFrame] | None = None) -> DataFrame:
     """Numbered report rows for the references of the given applications.
 
     References of listed applications are joined back to all references on
@@ -296,7 +325,7 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
     then to their address, then to the newest city, taluk and town names.
     Towns match on taluk and town code only unless ``match_town_state``.
     ``slno`` numbers the rows 1..N in (application, type, serial, other
-    columns) order.
+    columns) order. ``names`` are lookups already prepared by :func:`latest_names`.
     """
     comp = ["sz_application_no", "sz_ref_type", "i_srl_no"]
     selected = join_with_multiplicity(references.select(*comp), keys, ["sz_application_no"], ["propno"])
@@ -305,14 +334,14 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
                           "sz_talukcode", "sz_towncode", "sz_postal_code", "sz_land_line_no", "i_mobileno",
                           "sz_email").withColumnRenamed("i_address_sr_no", "_addr_no")
     rows = ar.join(ad, ar["i_address_sr_no"] == ad["_addr_no"], "inner")
-    city, taluk, town = latest_names(cities, taluks, towns, nulls_first)
-    rows = lookup_composite(rows, broadcast_if_small(city), [("sz_state", "szstatecode"), ("sz_city", "szcitycode")],
+    names = names or latest_names(cities, taluks, towns, nulls_first)
+    rows = lookup_composite(rows, names["city"], [("sz_state", "szstatecode"), ("sz_city", "szcitycode")],
                             "szdesc", "city")
     town_pairs = [("sz_talukcode", "sztalukcode"), ("sz_towncode", "sztowncode")]
     if match_town_state:
         town_pairs.insert(0, ("sz_state", "szstatecode"))
-    rows = lookup_composite(rows, broadcast_if_small(town), town_pairs, "sztowndesc", "town")
-    rows = lookup_composite(rows, broadcast_if_small(taluk),
+    rows = lookup_composite(rows, names["town"], town_pairs, "sztowndesc", "town")
+    rows = lookup_composite(rows, names["taluk"],
                             [("sz_state", "szstatecode"), ("sz_talukcode", "sztalukcode")], "sztalukdesc", "taluk")
     null_text = F.lit(None).cast("string")
     shaped = rows.select(
@@ -339,8 +368,9 @@ def customer_reference_report(references: DataFrame, addresses: DataFrame, citie
     (city, taluk, town) layout keeps town and taluk in place.
     """
     k1, k2 = _keys(proposal_keys), _keys(prospects)
-    n1 = reference_rows(references, addresses, cities, taluks, towns, k1, as_of, match_town_state)
-    n2 = reference_rows(references, addresses, cities, taluks, towns, k2, as_of, match_town_state)
+    names = latest_names(cities, taluks, towns)
+    n1 = reference_rows(references, addresses, cities, taluks, towns, k1, as_of, match_town_state, names=names)
+    n2 = reference_rows(references, addresses, cities, taluks, towns, k2, as_of, match_town_state, names=names)
     return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")
 
 
