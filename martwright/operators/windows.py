@@ -31,7 +31,7 @@ _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 
 def global_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str = "slno",
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, cache_input: bool = False) -> DataFrame:
     """Number all rows 1..N without gaps in the given total order.
 
     Rows are range-partitioned on the order (sampled bounds, like a
@@ -42,17 +42,21 @@ def global_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str =
     single partition, and the result does not depend on the input's
     partitioning; rows equal in every ordering column get consecutive
     numbers in some order.
+
+    Range partitioning reads its input twice (once to sample bounds, once to
+    shuffle). ``cache_input`` keeps an expensive input (joins, lookups) on
+    executors between the two reads; a plain scan is cheaper to read again.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Kept while range bounds are sampled and rows shuffled, so the input's
-    # plan runs once rather than once per pass; recomputed if a block is lost.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # A cached block lost with its executor is recomputed from the plan.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else df
     ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
-    source.unpersist()
+    if cache_input:
+        source.unpersist()
     part = F.shiftright(F.col("_pos"), _INDEX_BITS)
     index = F.col("_pos").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

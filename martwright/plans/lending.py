@@ -354,7 +354,7 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
         text_prefix("sz_postal_code", 6).alias("pincode"), F.col("sz_land_line_no").alias("contact1"),
         null_text.alias("contact2"), number_to_text("i_mobileno", 20).alias("mobile1"),
         F.col("sz_email").alias("email"), null_text.alias("email2"), run_timestamp(as_of).alias("update_on"))
-    numbered = global_sequence(shaped, REFERENCE_ORDER, "slno")
+    numbered = global_sequence(shaped, REFERENCE_ORDER, "slno", cache_input=True)
     return numbered.select(*[c.split()[0] for c in REFERENCE_SCHEMA.split(", ")])
 
 
