@@ -135,15 +135,15 @@ def exclude_not_in(df: DataFrame, col: str, excluded: DataFrame) -> DataFrame:
 
     One NULL in the list rejects every row; an empty list keeps every row, NULL
     keys included; otherwise a row is kept when its key is not NULL and absent
-    from the list. The list is counted by two scalar subqueries (run once, no
+    from the list. The list is counted by one scalar subquery (run once, no
     join) and matched by an ordinary anti-join that may shuffle, rather than
     the null-aware anti-join that always broadcasts the whole list.
     """
     k = _key_frame(excluded, "_not_in_key")
-    n_rows = k.select(F.count(F.lit(1))).scalar()
-    n_keys = k.select(F.count("_not_in_key")).scalar()
+    stats = k.select(F.struct(F.count(F.lit(1)).alias("rows"),
+                              F.count_if(F.col("_not_in_key").isNull()).alias("nulls"))).scalar()
     kept = df.join(k, df[col] == k["_not_in_key"], "left_anti")
-    return kept.where((n_rows == 0) | ((n_rows == n_keys) & F.col(col).isNotNull()))
+    return kept.where((stats["rows"] == 0) | ((stats["nulls"] == 0) & F.col(col).isNotNull()))
 
 
 def join_with_multiplicity(df: DataFrame, keys: DataFrame, on: Sequence[str],

@@ -50,25 +50,36 @@ class SnapshotStore:
 
     def read(self, report: str, schema: str | StructType) -> DataFrame:
         """The published version, or an empty frame of ``schema`` when there is none."""
-        current = self.published(report)
+        return self._read(self.published(report), schema)
+
+    def _read(self, current: tuple[int, str] | None, schema: str | StructType) -> DataFrame:
         if current is None:
             st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             return self.spark.createDataFrame([], st)
         return self.spark.read.schema(schema).parquet(current[1])
 
-    def publish(self, report: str, df: DataFrame) -> int:
-        """Write ``df`` as a new version, then make it the published one."""
-        current = self.published(report)
-        version = 1 if current is None else current[0] + 1
+    def publish(self, report: str, df: DataFrame, after: int | None = None) -> int:
+        """Write ``df`` as a new version, then make it the published one.
+
+        ``after`` is the version the caller read as prior (``0`` for none);
+        without it the published version is looked up.
+        """
+        if after is None:
+            current = self.published(report)
+            after = 0 if current is None else current[0]
+        return self._publish(report, df, after + 1)[0]
+
+    def _publish(self, report: str, df: DataFrame, version: int) -> tuple[int, str]:
         path = f"{self.root}/{report}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(version, path, datetime.now())], VERSIONS_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path(report))
-        return version
+        return version, path
 
     def refresh(self, report: str, schema: str | StructType,
                 build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Read the published version as prior, build the next one, publish it and read it back."""
-        prior = self.read(report, schema)
-        self.publish(report, build(prior))
-        return self.read(report, schema)
+        current = self.published(report)
+        prior = self._read(current, schema)
+        published = self._publish(report, build(prior), 1 if current is None else current[0] + 1)
+        return self._read(published, schema)
