@@ -1,4 +1,4 @@
-"""Lending jobs against their plain-SQL statements, at scale 0.01."""
+"""Lending jobs against their plain-SQL statements, at scale 0.01, and on the odd-rows copy."""
 
 import pytest
 
@@ -31,3 +31,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, job, sql):
     assert assert_same_rows(job(spark, sf01), sql, sf01) >= 0
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert assert_same_rows(job(spark, odd), sql, odd) >= 0
