@@ -29,19 +29,25 @@ def _cols(on: str | Sequence[str]) -> list[str]:
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the join shuffles both sides instead.
+    A larger side is returned unhinted, so the join shuffles both sides instead.
     """
     return broadcast_all_if_small({"df": df}, max_rows)["df"]
 
 
 def small_frames(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
-    """Which frames have at most ``max_rows`` rows, checked by a single job."""
-    counts = None
+    """Which frames have at most ``max_rows`` rows, checked by a single job.
+
+    Rows are counted by a grouped count over the union of the frames, so
+    every task sends one partial count per frame to the final aggregation.
+    (A ``limit(max_rows + 1)`` would instead gather up to ``max_rows + 1``
+    rows from every partition into a single task.)
+    """
+    tagged = None
     for name, df in frames.items():
-        one = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        counts = one if counts is None else counts.unionByName(one)
-    return {r["name"]: r["n"] <= max_rows for r in counts.collect()}
+        one = df.select(F.lit(name).alias("_frame"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    counts = {r["_frame"]: r["_n"] for r in tagged.groupBy("_frame").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
 
 
 def broadcast_all_if_small(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
@@ -236,7 +242,7 @@ def join_theta_left(df: DataFrame, dim: DataFrame, condition: Column,
     ``dim_is_small`` skips the size check when the caller has done it.
     """
     if dim_is_small is None:
-        dim_is_small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        dim_is_small = small_frames({"dim": dim}, max_broadcast_rows)["dim"]
     if dim_is_small:
         marked = df.withColumn("_theta", F.when(condition, F.lit(0)))
         d = F.broadcast(dim.withColumn("_theta_dim", F.lit(0)))

@@ -361,14 +361,16 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
 def customer_reference_report(references: DataFrame, addresses: DataFrame, cities: DataFrame,
                               taluks: DataFrame, towns: DataFrame, proposal_keys: DataFrame,
                               prospects: DataFrame, prior: DataFrame, as_of: datetime,
-                              match_town_state: bool = False) -> DataFrame:
+                              match_town_state: bool = False,
+                              names: dict[str, DataFrame] | None = None) -> DataFrame:
     """Two-pass refresh of the personal-reference report, each pass numbered on its own.
 
     Prior rows are aligned by column name, so a prior in the published
-    (city, taluk, town) layout keeps town and taluk in place.
+    (city, taluk, town) layout keeps town and taluk in place. ``names`` are
+    lookups already prepared by :func:`latest_names`.
     """
     k1, k2 = _keys(proposal_keys), _keys(prospects)
-    names = latest_names(cities, taluks, towns)
+    names = names or latest_names(cities, taluks, towns)
     n1 = reference_rows(references, addresses, cities, taluks, towns, k1, as_of, match_town_state, names=names)
     n2 = reference_rows(references, addresses, cities, taluks, towns, k2, as_of, match_town_state, names=names)
     return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")

@@ -16,6 +16,7 @@ from martwright.operators import (check_accepted_values, check_not_null, check_r
                                   conform_types, exclude_not_in, filter_current_month, global_sequence,
                                   join_theta_left, join_with_multiplicity, latest_per_key, layered_refresh,
                                   lookup_typed_code, pivot_sum, replace_by_key, self_join_composite)
+from martwright.operators.relational import small_frames
 from martwright.plans import lending
 
 
@@ -205,3 +206,11 @@ def test_checks_and_nulls(spark):
     assert rows(check_accepted_values(df, "status", ["placed"])) == Counter({("Completed", 1): 1, (" shipped", 1): 1})
     parent = spark.createDataFrame([(1,)], "pid bigint")
     assert rows(check_relationship(df, "id", parent, "pid"), "id") == Counter({(2,): 1})
+
+
+def test_small_frames_counts_each_frame_against_the_bound(spark):
+    three = spark.range(3)
+    empty = spark.range(0)
+    four = spark.range(4).repartition(4)
+    assert small_frames({"three": three, "empty": empty, "four": four}, max_rows=3) == {
+        "three": True, "empty": True, "four": False}
