@@ -49,10 +49,14 @@ def global_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str =
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    # A random last key splits rows equal in every ordering column over
+    # several range partitions, so a large group of copies does not land on
+    # one task; the order among such rows is arbitrary anyway.
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by] + [F.col("_tie")]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source = df.withColumn("_tie", F.rand())
     # A cached block lost with its executor is recomputed from the plan.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else df
+    source = source.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else source
     ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     if cache_input:

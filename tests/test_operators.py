@@ -175,6 +175,18 @@ def test_global_sequence_is_gap_free_and_partition_independent(spark):
     assert ordered == sorted(data, key=lambda r: tuple((v is not None, v) for v in r))
 
 
+def test_global_sequence_spreads_a_large_group_of_copies(spark):
+    data = [("hot", 1)] * 4000 + [(f"k{i:03d}", i) for i in range(200)]
+    df = spark.createDataFrame(data, "a string, b int").repartition(4)
+    numbered = global_sequence(df, ["a", "b"], "n", num_partitions=8)
+    sizes = numbered.rdd.glom().map(len).collect()
+    assert sum(sizes) == len(data) and max(sizes) < len(data) / 2
+    got = numbered.collect()
+    assert sorted(r.n for r in got) == list(range(1, len(data) + 1))
+    hot = sorted(r.n for r in got if r.a == "hot")
+    assert hot == list(range(hot[0], hot[0] + 4000))
+
+
 def test_replace_by_key_rules_and_idempotence(spark):
     schema = "k string, v string"
     prior = spark.createDataFrame([("A", "old"), ("B", "old"), (None, "old"), ("C", "dup"), ("C", "dup")], schema)
