@@ -8,9 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall time, ANSI casts that fail loudly,
-# and adaptive execution for runtime join selection, skew splitting and
-# partition coalescing.
+# adaptive execution for runtime join selection, skew splitting and
+# partition coalescing, and shuffle checksums that do not depend on row order:
+# when a retried map task (after a lost executor) writes different rows than
+# its first attempt, as a random tie key over recomputed input can, every task
+# of the consuming stage is rerun instead of mixing both attempts' output.
 DEFAULT_CONF = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
