@@ -248,8 +248,9 @@ def join_theta_left(df: DataFrame, dim: DataFrame, condition: Column,
         d = F.broadcast(dim.withColumn("_theta_dim", F.lit(0)))
         joined = marked.join(d, marked["_theta"] == d["_theta_dim"], "left")
     else:
+        # A random salt (not a hash of the row) also spreads a group of identical rows.
         marked = df.withColumn(
-            "_theta", F.when(condition, F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))))
+            "_theta", F.when(condition, (F.rand() * salt_buckets).cast("int")))
         d = dim.withColumn("_theta_dim", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         joined = marked.join(d, marked["_theta"] == d["_theta_dim"], "left")
     return joined.drop("_theta", "_theta_dim")

@@ -99,6 +99,9 @@ def test_theta_left_pairs_passing_rows_with_every_lookup_row(spark):
                                  ("P2", "D7", None): 1, (None, None, None): 1})
     salted = join_theta_left(holds, master, F.col("doc") == F.col("app"), max_broadcast_rows=1)
     assert rows(salted) == rows(out)
+    copies = holds.where(F.col("app") == "P1").unionByName(holds.where(F.col("app") == "P1"))
+    salted = join_theta_left(copies, master, F.col("doc") == F.col("app"), max_broadcast_rows=1, salt_buckets=5)
+    assert rows(salted) == Counter({("P1", "P1", "a"): 2, ("P1", "P1", "b"): 2, ("P1", "P1", "c"): 2})
 
 
 def test_join_keeps_list_multiplicity(spark):
