@@ -288,10 +288,15 @@ def deviation_rows(deviations: DataFrame, deviation_master: DataFrame, users: Da
 
 def deviation_report(deviations: DataFrame, deviation_master: DataFrame, users: DataFrame,
                      employees: DataFrame, reasons: DataFrame, proposal_keys: DataFrame,
-                     prospects: DataFrame, prior: DataFrame, as_of: datetime) -> DataFrame:
-    """Two-pass refresh of the deviation report; the passes differ, so both run."""
+                     prospects: DataFrame, prior: DataFrame, as_of: datetime,
+                     masters: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Two-pass refresh of the deviation report; the passes differ, so both run.
+
+    ``masters`` are lookups already prepared by :func:`deviation_masters`
+    (with employees).
+    """
     k1, k2 = _keys(proposal_keys), _keys(prospects)
-    m = deviation_masters(deviation_master, users, employees, reasons)
+    m = masters or deviation_masters(deviation_master, users, employees, reasons)
     n1 = deviation_rows(deviations, deviation_master, users, employees, reasons, k1, as_of, masters=m)
     n2 = deviation_rows(deviations, deviation_master, users, None, reasons, k2, as_of, prospect_pass=True, masters=m)
     return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")
