@@ -433,8 +433,7 @@ def lending_month_refresh(store, src: LendingSources, as_of: datetime) -> DataFr
     }
     parts = []
     for report, build in builds.items():
-        published = store.refresh(report, REPORTS[report], build)
-        version = store.published(report)[0]
+        version, published = store.refresh_versioned(report, REPORTS[report], build)
         parts.append(published.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(report).alias("report"), F.lit(version).cast("bigint").alias("version"),
                              F.col("rows").cast("bigint")))

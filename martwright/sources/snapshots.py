@@ -79,7 +79,12 @@ class SnapshotStore:
     def refresh(self, report: str, schema: str | StructType,
                 build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Read the published version as prior, build the next one, publish it and read it back."""
+        return self.refresh_versioned(report, schema, build)[1]
+
+    def refresh_versioned(self, report: str, schema: str | StructType,
+                          build: Callable[[DataFrame], DataFrame]) -> tuple[int, DataFrame]:
+        """:meth:`refresh`, also returning the version it published."""
         current = self.published(report)
         prior = self._read(current, schema)
         published = self._publish(report, build(prior), 1 if current is None else current[0] + 1)
-        return self._read(published, schema)
+        return published[0], self._read(published, schema)

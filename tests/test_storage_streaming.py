@@ -38,6 +38,8 @@ def test_snapshot_failed_build_keeps_previous_version(spark, tmp_path):
     assert store.published("r")[0] == 1
     again = store.refresh("r", schema, lambda p: p.withColumn("v", F.col("v") + 1))
     assert bag(again) == Counter({("a", 2): 1}) and store.published("r")[0] == 2
+    version, third = store.refresh_versioned("r", schema, lambda p: p.withColumn("v", F.col("v") * 10))
+    assert version == 3 == store.published("r")[0] and bag(third) == Counter({("a", 20): 1})
 
 
 def test_register_source_rejects_mismatched_files(spark, tmp_path):
