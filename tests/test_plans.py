@@ -42,3 +42,10 @@ def test_month_filter_reaches_the_scan(spark, sf01):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(enquiry_completed_date), GreaterThanOrEqual(enquiry_completed_date" in text
     assert "LessThan(enquiry_completed_date" in text
+
+
+def test_newest_version_keeps_one_row_per_key_before_the_shuffle(spark, sf01):
+    text = plan(lending.latest_town_version_job(spark, sf01))
+    assert "WindowGroupLimit" in text and ", Partial" in text
+    partial = text.index(", Partial")
+    assert text.index("Exchange hashpartitioning") < partial
