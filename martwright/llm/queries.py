@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from martwright.llm import token_files
 from martwright.llm.decontamination import find_benchmark_items
+from martwright.llm.language import identify_language, language_model
+from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.mixing import mix_sources
 from martwright.llm.samples import held_out
+from martwright.llm.token_counts import count_tokens, read_vocabulary
 from martwright.llm.toxicity import score_toxicity, toxicity_model
+from martwright.llm.urls import Rule, filter_urls
 from martwright.session import fresh_dir
 
 
@@ -63,3 +67,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document, with the targets of its source."""
     mixed = mix_sources(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language from a network trained on two thirds of the documents.
+
+    ``doc_id``, ``held_out`` (never trained on), ``lang_pred`` and ``score``.
+    """
+    docs = _table(spark, data_dir, "documents")
+    found = identify_language(docs, language_model(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+URL_RULES = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow"),
+             Rule("net", "/es/", "block"), Rule("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by a model of the URLs that rules decide."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of each document under a public vocabulary."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(_table(spark, data_dir, "documents"), vocabulary)
+
+
+def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every line stays only in the first document that holds it.
+
+    ``doc_id``, ``n_lines`` (before), ``n_dropped`` and ``kept_sha256`` of the remaining text.
+    """
+    kept = dedup_lines(_table(spark, data_dir, "documents"), fresh_dir(spark, "line-dedup"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

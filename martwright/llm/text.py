@@ -7,7 +7,7 @@ is made per word. ``NULL`` counts as the empty text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,3 +135,60 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         here = k < take
         out[here] += words.hash[at[here] + k] * _NTH_WORD[k]
     return mix(out), first
+
+
+def ngrams(data: np.ndarray, start: np.ndarray, end: np.ndarray, sizes: tuple[int, ...],
+           buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of each span of bytes, and the number of each n-gram's span; ``buckets`` is a power of two.
+
+    Spans are put between marks, so that beginnings and ends differ from middles.
+    """
+    size = end - start + 2
+    last = np.cumsum(size) - 1
+    first = last - size + 1
+    marked = np.empty(int(size.sum()), np.uint64)
+    inner = np.ones(len(marked), bool)
+    inner[first], inner[last] = False, False
+    marked[first], marked[last] = 1, 2
+    source = np.arange(len(marked)) + np.repeat(start - first - 1, size)
+    marked[inner] = data[source[inner]]
+    marked += np.uint64(3)
+    owner = np.repeat(np.arange(len(start), dtype=np.int32), size)
+    found, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for n in sizes:
+        if len(marked) >= n:
+            stop = len(marked) - n + 1
+            inside = owner[:stop] == owner[n - 1:]
+            value = sum((marked[k:stop + k] * _NTH_WORD[k] for k in range(n)), np.zeros(stop, np.uint64))[inside]
+            value = (value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - buckets.bit_length())
+            found.append(value.astype(np.int64))
+            owners.append(owner[:stop][inside])
+    return np.concatenate(found), np.concatenate(owners)
+
+
+class Memory:
+    """Whole numbers kept by 64-bit hashes in sorted arrays; it starts anew when it holds ``most`` of them."""
+
+    def __init__(self, most: int = 2_000_000):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hash, self.value = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def full(self) -> bool:
+        return len(self.hash) > self.most
+
+    def find(self, hashes: np.ndarray, make: Callable[[list[int]], np.ndarray]) -> np.ndarray:
+        """The numbers of distinct ``hashes``; ``make`` gives those of hashes not met before, by their positions."""
+        at = np.searchsorted(self.hash, hashes)
+        known = at < len(self.hash)
+        known[known] = self.hash[at[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if not len(new):
+            return self.value[at]
+        new = new[np.argsort(hashes[new])]
+        values = make(new.tolist())
+        to = np.searchsorted(self.hash, hashes[new])
+        self.hash, self.value = np.insert(self.hash, to, hashes[new]), np.insert(self.value, to, values)
+        return self.value[np.searchsorted(self.hash, hashes)]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martwright.llm.text import NON_BLANK, blocks, hash_spans, text_bytes
+from martwright.llm.text import NON_BLANK, Memory, blocks, hash_spans, text_bytes
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 FILE_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
@@ -34,7 +34,7 @@ _JOINED = 200
 
 
 class Encoder:
-    """A tokenizer with the ids of the parts it has met, kept by their hashes in sorted order."""
+    """A tokenizer with the ids of the parts that it has met."""
 
     def __init__(self, definition: str, most_parts: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,16 +42,16 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_part = splits_at_blanks(json.loads(definition))
-        self.most_parts = most_parts
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.length = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.length[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.parts = Memory(most_parts)
         self._forget()
 
     def _forget(self) -> None:
-        self.hash, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.parts.clear()
+        self.first, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the number of ids of each text."""
@@ -74,24 +74,13 @@ class Encoder:
         out[mask], out[~mask] = ids, rest
         return out, sizes
 
-    def _known(self, hashes: np.ndarray, part) -> np.ndarray:
-        """Each distinct hash's place among the known parts; ``part(i)`` gives the bytes of those met first."""
-        if len(self.hash) > self.most_parts:
-            self._forget()
-        at = np.searchsorted(self.hash, hashes)
-        known = np.zeros(len(hashes), bool)
-        inside = at < len(self.hash)
-        known[inside] = self.hash[at[inside]] == hashes[inside]
-        new = np.flatnonzero(~known)
-        if len(new):
-            new = new[np.argsort(hashes[new])]
-            ids, sizes = self._parts([part(i) for i in new.tolist()])
-            to = np.searchsorted(self.hash, hashes[new])
-            self.hash = np.insert(self.hash, to, hashes[new])
-            self.first = np.insert(self.first, to, np.cumsum(sizes) - sizes + len(self.ids))
-            self.size = np.insert(self.size, to, sizes)
-            self.ids = np.concatenate([self.ids, ids])
-        return np.searchsorted(self.hash, hashes)
+    def _learn(self, parts: list[bytes]) -> np.ndarray:
+        """Encode distinct parts and return their numbers."""
+        ids, sizes = self._parts(parts)
+        number = np.arange(len(self.size), len(self.size) + len(sizes))
+        self.first = np.append(self.first, np.cumsum(sizes) - sizes + len(self.ids))
+        self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, ids)
+        return number
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the number of ids of each text.
@@ -127,7 +116,10 @@ class Encoder:
         example = np.empty(len(kinds), np.int64)
         example[codes] = np.arange(len(codes))
         raw = data.tobytes()
-        place = self._known(kinds, lambda i: raw[start[example[i]]:end[example[i]]])[codes]
+        if self.parts.full():
+            self._forget()
+        place = self.parts.find(kinds, lambda new: self._learn(
+            [raw[a:b] for a, b in zip(start[example[new]].tolist(), end[example[new]].tolist())]))[codes]
         n = self.size[place]
         to = np.cumsum(n)
         ids = self.ids[np.arange(int(n.sum())) + np.repeat(self.first[place] - to + n, n)]

@@ -17,41 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martwright.llm.samples import labelled_sample
-from martwright.llm.text import Words, blocks, constants, split_words
+from martwright.llm.text import Words, blocks, ngrams, split_words
 
 WINDOW = 2
 NGRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
-_NTH = constants(max(NGRAMS), 11)
 
 
 def subwords(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams of the chosen words, and the number of each n-gram's word.
-
-    Words are put between marks, so that beginnings and ends differ from middles;
-    words too short for an n-gram have the marked word itself.
-    """
-    size = words.end[which] - words.start[which] + 2
-    last = np.cumsum(size) - 1
-    first = last - size + 1
-    data = np.empty(int(size.sum()), np.uint64)
-    inner = np.ones(len(data), bool)
-    inner[first], inner[last] = False, False
-    data[first], data[last] = 1, 2
-    source = np.arange(len(data)) + np.repeat(words.start[which] - first - 1, size)
-    data[inner] = words.data[source[inner]]
-    data += np.uint64(3)
-    owner = np.repeat(np.arange(len(which), dtype=np.int32), size)
-    grams, owners = [], []
-    for n in NGRAMS:
-        if len(data) >= n:
-            end = len(data) - n + 1
-            inside = owner[:end] == owner[n - 1:]
-            value = sum((data[k:end + k] * _NTH[k] for k in range(n)), np.zeros(end, np.uint64))[inside]
-            grams.append((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS.bit_length() + 1))
-            owners.append(owner[:end][inside])
-    return (np.concatenate([np.zeros(0, np.uint64), *grams]).astype(np.int64),
-            np.concatenate([np.zeros(0, np.int32), *owners]))
+    """Buckets of the n-grams of the chosen words, and the number of each n-gram's word."""
+    return ngrams(words.data, words.start[which], words.end[which], NGRAMS, BUCKETS)
 
 
 def window_means(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
