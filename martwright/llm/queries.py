@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import token_files
 from martwright.llm.decontamination import find_benchmark_items
+from martwright.llm.jaccard_join import jaccard_components
 from martwright.llm.language import identify_language, language_model
 from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.mixing import mix_sources
@@ -102,3 +103,8 @@ def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kept = dedup_lines(_table(spark, data_dir, "documents"), fresh_dir(spark, "line-dedup"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of nearly equal documents that each document belongs to, named by its smallest ``doc_id``."""
+    return jaccard_components(_table(spark, data_dir, "documents"), fresh_dir(spark, "jaccard"))
