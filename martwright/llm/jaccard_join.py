@@ -22,7 +22,8 @@ from martwright.llm.text import NON_BLANK, blocks, constants, mix, shingles, spl
 
 WORDS = 4
 PERCENT = 85
-#: Sets at the limit of 85 % share none of BANDS groups of ROWS min-hashes in about one pair of a million.
+#: Of pairs that are equal to 85 %, about one in a million shares none of BANDS groups of ROWS min-hashes; at 80 %, one
+#: in ten thousand.
 HASHES, BANDS, ROWS = 128, 64, 8
 _FACTORS = (constants(HASHES, 21) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PICK = np.argsort(mix(np.arange(BANDS * HASHES, dtype=np.uint64) + np.uint64(1)).reshape(BANDS, HASHES), axis=1)[:, :ROWS]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import token_files
 from martwright.llm.decontamination import find_benchmark_items
+from martwright.llm.embedding_dedup import near_duplicate_vectors
 from martwright.llm.jaccard_join import jaccard_components
 from martwright.llm.language import identify_language, language_model
 from martwright.llm.line_dedup import dedup_lines
@@ -108,3 +109,8 @@ def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of nearly equal documents that each document belongs to, named by its smallest ``doc_id``."""
     return jaccard_components(_table(spark, data_dir, "documents"), fresh_dir(spark, "jaccard"))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between the vectors of each label whose cosine is 0.98 or more, summed up per vector."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), fresh_dir(spark, "vectors"))
