@@ -31,8 +31,10 @@ def line_key(line: Column) -> Column:
 class LineRuns:
     """The keys of all lines met so far, in levels of sorted runs under ``path``, a folder that executors share."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, fan_out: int = 4):
-        self.spark, self.path, self.buckets, self.fan_out = spark, path.rstrip("/"), buckets, fan_out
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, fan_out: int = 4):
+        """With as many buckets as a shuffle has partitions, the default, each task writes one file of a run."""
+        self.spark, self.path, self.fan_out = spark, path.rstrip("/"), fan_out
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
 
     def _write(self, keys: DataFrame, level: int) -> None:
