@@ -28,12 +28,6 @@ def cents_to_units(c: ColumnOrName) -> Column:
     return (_col(c).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
-def value_when(condition: Column, value: ColumnOrName, otherwise=None) -> Column:
-    """Searched CASE with one branch and an optional fallback."""
-    expr = F.when(condition, _col(value))
-    return expr if otherwise is None else expr.otherwise(otherwise)
-
-
 def decode_values(c: ColumnOrName, mapping: dict[str, str]) -> Column:
     """SQL ``DECODE``: exact matches map to their value, anything else is NULL."""
     c = _col(c)
@@ -44,11 +38,6 @@ def decode_values(c: ColumnOrName, mapping: dict[str, str]) -> Column:
     return expr
 
 
-def first_non_null(*cols) -> Column:
-    """COALESCE; literals may be given as plain Python values."""
-    return F.coalesce(*[c if isinstance(c, Column) else F.lit(c) for c in cols])
-
-
 def full_name(first: ColumnOrName, middle: ColumnOrName, last: ColumnOrName) -> Column:
     """Three name parts joined by single spaces, NULL read as ''.
 

@@ -80,16 +80,6 @@ def conform_types(df: DataFrame, contract: Sequence[tuple[str, str, str]]) -> Da
     return df.select(*out)
 
 
-def add_constants(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
-    """Add typed literal columns ``{name: (value, type)}``; ``None`` gives a typed NULL."""
-    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate is true."""
-    return df.where(predicate)
-
-
 def month_bounds(as_of: datetime | date) -> tuple[datetime, datetime]:
     """``[first instant of as_of's month, first instant of the next month)``."""
     start = datetime(as_of.year, as_of.month, 1)
@@ -111,10 +101,6 @@ def filter_current_month(df: DataFrame, ts_col: str, as_of: datetime) -> DataFra
 
 # -- joins -------------------------------------------------------------------
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Inner equi-join."""
-    return left.join(right, on, "inner")
-
 
 def _key_frame(keys: DataFrame, name: str) -> DataFrame:
     """A one-column key frame with a private column name."""
@@ -182,14 +168,6 @@ def self_join_composite(df: DataFrame, selected: DataFrame, keys: Sequence[str])
     return join_with_multiplicity(df, selected.select(*keys), keys)
 
 
-def enrich_left(df: DataFrame, lookups: Iterable[tuple[DataFrame, Column | str | list]]) -> DataFrame:
-    """Chain of left joins ``(lookup, condition)``; duplicate lookup keys multiply rows."""
-    out = df
-    for dim, cond in lookups:
-        out = out.join(dim, cond, "left")
-    return out
-
-
 def lookup_composite(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]],
                      value: str, alias: str, default: str | None = "") -> DataFrame:
     """Left lookup on several columns, adding ``dim[value]`` as ``alias``.
@@ -207,12 +185,6 @@ def lookup_composite(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, s
     return joined.select(*[F.col(c) for c in df.columns], val.alias(alias))
 
 
-def join_on_expression(df: DataFrame, dim: DataFrame, left_key: Column, right_key: Column,
-                       how: str = "left") -> DataFrame:
-    """Join on computed keys; still an equi-join, so it hashes or broadcasts normally."""
-    return df.join(dim, left_key == right_key, how)
-
-
 def lookup_typed_code(df: DataFrame, dim: DataFrame, on: tuple[str, str], type_col: str,
                       value_col: str, outputs: dict[str, str]) -> DataFrame:
     """Left join on a code, then route the description into one column per type.
@@ -321,16 +293,3 @@ def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], amo
             .alias(f"{v}_amount") for v in values]
     aggs.append(finish(F.sum("_addend")).alias(total_alias))
     return prepared.groupBy(key).agg(*aggs)
-
-
-# -- set operations ----------------------------------------------------------
-
-def union_distinct(*frames: DataFrame, by_name: bool = True) -> DataFrame:
-    """SQL ``UNION``: concatenate and remove duplicate rows (NULLs equal).
-
-    ``by_name`` aligns columns by name; otherwise by position.
-    """
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f) if by_name else out.union(f)
-    return out.distinct()

@@ -254,10 +254,10 @@ def deviation_masters(deviation_master: DataFrame, users: DataFrame, employees:
 
 
 def deviation_rows(deviations: DataFrame, deviation_master: DataFrame, users: DataFrame,
-                   employees: DataFrame | None, reasons: DataFrame, keys: DataFrame,
+                   employees: DataFrame | None, reasons: DataFrame, keys: DataFrame | None,
                    as_of: datetime | None, prospect_pass: bool = False,
                    masters: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Report rows for the deviations of the given applications.
+    """Report rows for the deviations of the given applications (all deviations when ``keys`` is None).
 
     The proposal pass takes the flag from ``c_status`` and resolves the
     approver and designation; the prospect pass takes the flag from
@@ -266,7 +266,7 @@ def deviation_rows(deviations: DataFrame, deviation_master: DataFrame, users: Da
     prepared by :func:`deviation_masters`.
     """
     m = masters or deviation_masters(deviation_master, users, None if prospect_pass else employees, reasons)
-    td = restrict_to_keys(deviations, keys, "sz_application_no")
+    td = deviations if keys is None else restrict_to_keys(deviations, keys, "sz_application_no")
     td = td.join(m["deviation"], td["sz_user_deviation_code"] == m["deviation"]["_dev_code"], "left")
     if not prospect_pass:
         td = approver_designation(td, m["employees"], checked=True)

@@ -4,6 +4,7 @@ under its two-part ``group.table`` name, and publish views and tables."""
 from __future__ import annotations
 
 import uuid
+from multiprocessing.pool import ThreadPool
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def check_files(df: DataFrame, declared: StructType, what: str) -> None:
+    """:func:`check_schema` for each Parquet file that ``df`` reads, as one file may lack what the others have.
+
+    Only footers are read, each by a small job of its own, several at a time.
+    """
+    def check(file: str) -> None:
+        check_schema(df.sparkSession.read.parquet(file).schema, declared, f"{what}, file {file}")
+
+    with ThreadPool(16) as pool:
+        pool.map(check, df.inputFiles())
+
+
 def ensure_database(spark: SparkSession, name: str, location_root: str | None = None) -> None:
     """Create a database if missing, optionally placed under ``location_root``."""
     where = f" LOCATION '{location_root.rstrip('/')}/{name}.db'" if location_root else ""
@@ -47,12 +60,14 @@ def register_source(spark: SparkSession, group: str, table: str, path: str, sche
                     location_root: str | None = None) -> DataFrame:
     """Check a Parquet source against its declared schema and register it as ``group.table``.
 
-    The check reads only file metadata. The registered table is external: it
+    The check reads only file metadata, of every file. The registered table is external: it
     points at ``path`` and carries the declared schema, so every later scan
     reads it without inference and with the declared types.
     """
     declared = StructType.fromDDL(schema)
-    check_schema(spark.read.parquet(path).schema, declared, f"{group}.{table} at {path}")
+    found = spark.read.parquet(path)
+    check_schema(found.schema, declared, f"{group}.{table} at {path}")
+    check_files(found, declared, f"{group}.{table}")
     ensure_database(spark, group, location_root)
     spark.sql(f"DROP TABLE IF EXISTS `{group}`.`{table}`")
     spark.catalog.createTable(f"`{group}`.`{table}`", path=path, source="parquet", schema=declared)
@@ -100,6 +115,10 @@ def materialize_table(df: DataFrame, name: str, location_root: str | None = None
         return spark.table(name)
     path = f"{location_root.rstrip('/')}/{name.replace('`', '').replace('.', '/')}/build-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")  # one step: readers always find a table
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     return spark.table(name)

@@ -25,7 +25,8 @@ def load_seed(spark: SparkSession, path: str, schema: str | StructType | None =
 
     Text may be double-quoted with inner quotes doubled; an empty unquoted
     field is NULL while a quoted empty string stays empty; blanks and case
-    are kept as written. LF and CRLF line ends are both accepted. Without a
+    are kept as written. A header that names other columns than the schema, or
+    in another order, makes the load fail. LF and CRLF line ends are both accepted. Without a
     schema the types are inferred, which costs an extra pass over the data.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
@@ -35,7 +36,7 @@ def load_seed(spark: SparkSession, path: str, schema: str | StructType | None =
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", False)
     df = reader.csv(path)
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     return df.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in text

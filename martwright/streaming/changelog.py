@@ -27,6 +27,11 @@ from pyspark.sql.types import LongType, StringType, StructType
 COMMITS_SCHEMA = "batch bigint, attempt string"
 
 
+def path_is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written yet; any other failure has to be raised."""
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 class KeyedChangelog:
     """Per-batch updated rows of a keyed streaming aggregation, readable as current state."""
 
@@ -58,7 +63,9 @@ class KeyedChangelog:
         try:
             commits = spark.read.schema(COMMITS_SCHEMA).parquet(self._commits)
             commits.limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as err:
+            if not path_is_missing(err):
+                raise
             return spark.createDataFrame([], full).drop("attempt")
         # One committed attempt per batch: a table with one row per batch.
         chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
@@ -78,6 +85,8 @@ def append_sink_rows(spark: SparkSession, path: str, schema: StructType | str) -
     """Rows committed by a Parquet file sink; its metadata log hides uncommitted files."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not path_is_missing(err):
+            raise
         st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.createDataFrame([], st)

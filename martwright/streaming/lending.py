@@ -12,7 +12,7 @@ from martwright.operators.refresh import DIGITAL_CHANNEL, replace_by_key
 from martwright.operators.relational import filter_current_month, restrict_to_keys
 from martwright.plans import lending
 from martwright.sources.snapshots import SnapshotStore
-from martwright.streaming.changelog import append_sink_rows
+from martwright.streaming.changelog import KeyedChangelog, append_sink_rows
 from martwright.streaming.retail import DEFAULT_TRIGGER
 
 
@@ -47,26 +47,31 @@ def current_prospect_keys(spark: SparkSession, state_dir: str) -> DataFrame:
     return append_sink_rows(spark, f"{state_dir}/prospects", "propno string")
 
 
-def upsert_deferral_stream(holds: DataFrame, reasons: DataFrame, conditions: DataFrame, proposals: DataFrame,
+def upsert_deferral_stream(holds: DataFrame, reasons: DataFrame, conditions: DataFrame, proposals: DataFrame | None,
                            store: SnapshotStore, as_of: datetime, checkpoint: str,
                            report: str = "tbl_trn_deferral", trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving payment holds into the published deferral snapshot, by application.
 
-    Each micro-batch is taken as the current extract of the applications it
-    contains: for listed applications, their report rows are rebuilt from the
-    batch and replace every earlier row of those applications; a new
-    snapshot version is published per batch. A batch replayed after a crash
-    re-applies the same replacement, which leaves the snapshot unchanged
-    (replace-by-key is idempotent), so a restart from the checkpoint neither
-    loses nor repeats an update.
+    An application's holds may arrive in any number of batches: all arrived
+    holds are kept beside the checkpoint, and the report rows of each
+    application in a batch are rebuilt from all of its holds. They replace its
+    published rows; a new snapshot version is published per batch. With
+    ``proposals`` only listed applications are updated. Holds without an
+    application number change nothing. A batch replayed after a crash counts
+    once and re-applies the same replacement, so a restart neither loses nor
+    repeats an update.
     """
+    arrived = KeyedChangelog(f"{checkpoint.rstrip('/')}-arrived", ["szloanapplnno"], holds.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        listed = restrict_to_keys(batch, proposals, "szloanapplnno").persist()
-        keys = listed.select(F.col("szloanapplnno").alias("propno")).distinct()
-        fresh = lending.deferral_rows(listed, reasons, conditions, None, as_of)
+        arrived.write_batch(batch, batch_id)
+        touched = batch.where(F.col("szloanapplnno").isNotNull())
+        touched = touched if proposals is None else restrict_to_keys(touched, proposals, "szloanapplnno")
+        keys = touched.select(F.col("szloanapplnno").alias("propno")).distinct().persist()
+        known = arrived.updates(batch.sparkSession).drop("batch")
+        fresh = lending.deferral_rows(known, reasons, conditions, keys, as_of)
         store.refresh(report, lending.DEFERRAL_SCHEMA, lambda prior: replace_by_key(prior, fresh, keys, "propno"))
-        listed.unpersist()
+        keys.unpersist()
 
     return (holds.writeStream.queryName(f"deferral_upsert_{abs(hash(checkpoint))}").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())

@@ -4,17 +4,20 @@ All rows here are made up for the tests.
 """
 
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import retail
+from martwright.plans.lending import DEFERRAL_SCHEMA
 from martwright.sources.catalog import SchemaMismatchError, ensure_database, materialize_table, register_source
 from martwright.sources.seeds import load_seed
 from martwright.sources.snapshots import SnapshotStore
 from martwright.streaming import retail as streams
 from martwright.streaming.changelog import KeyedChangelog
+from martwright.streaming.lending import upsert_deferral_stream
 from martwright.streaming.sources import read_stream
 from martwright.sources.tables import RETAIL_SCHEMAS
 
@@ -110,3 +113,40 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     row = {r.order_id: r for r in got.collect()}[10]
     assert (row.credit_card_amount, row.coupon_amount, row.total_amount) == (
         Decimal("9.00"), Decimal("0.00"), Decimal("9.00"))
+
+
+def test_seed_with_reordered_header_fails(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text("user_id,id,order_date,status\n7,1,2018-01-01,placed\n")
+    with pytest.raises(Exception, match="header"):
+        load_seed(spark, str(path), RETAIL_SCHEMAS["raw_orders"]).collect()
+
+
+def test_source_with_one_bad_file_fails(spark, tmp_path):
+    path = str(tmp_path / "parts")
+    spark.createDataFrame([(1, "a")], "id bigint, name string").coalesce(1).write.parquet(path)
+    register_source(spark, "parts_test", "t", path, "id bigint, name string", str(tmp_path / "db"))
+    spark.createDataFrame([(2,)], "id bigint").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError, match="name"):
+        register_source(spark, "parts_test", "t", path, "id bigint, name string", str(tmp_path / "db"))
+
+
+def test_holds_of_one_application_arrive_in_several_batches(spark, tmp_path):
+    schema = "szloanapplnno string, isrno int, szdoccode string, szreasoncode string, iholdpercent int, " \
+             "fholdamount decimal(18,2), creleasedyn string, dtreleased timestamp_ntz"
+    reasons = spark.createDataFrame([("R1", "HP", "late")], "sz_reason_code string, sz_reason_type_code string, sz_reason_desc string")
+    conditions = spark.createDataFrame([], "szsystemname string, szcondition string, szdesc string")
+    store, incoming = SnapshotStore(spark, str(tmp_path / "snapshots")), str(tmp_path / "incoming")
+    old = [("A", 99), ("B", 98), (None, 97)]
+    store.publish("tbl_trn_deferral", spark.createDataFrame(old, "propno string, sl_no int").selectExpr(
+        "propno", "sl_no", *[f"cast(null as {t}) as {n}" for n, t in (
+            ("document_name", "string"), ("hold_reason", "string"), ("hold_percent", "int"), ("hold_amount", "decimal(18,2)"),
+            ("hold_release_status", "string"), ("hold_released_date", "timestamp_ntz"), ("update_on", "timestamp_ntz"))]))
+    for serials in ((1, 2), (3, 4)):  # stopped and started again in between
+        for n in serials:
+            row = [("A", n, "D", "R1", 10, None, "N", None), (None, n, "D", "R1", 10, None, "N", None)]
+            spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(incoming)
+        stream = read_stream(spark, incoming, schema, max_files_per_trigger=1)
+        upsert_deferral_stream(stream, reasons, conditions, None, store, datetime(2024, 2, 15), str(tmp_path / "cp")).awaitTermination()
+    rows = store.read("tbl_trn_deferral", DEFERRAL_SCHEMA).collect()
+    assert sorted((r.propno or "", r.sl_no) for r in rows) == [("", 97), ("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 98)]
