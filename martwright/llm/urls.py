@@ -6,7 +6,7 @@ It is trained in one process on a small table of labelled URLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
