@@ -17,7 +17,7 @@ from martwright.operators.refresh import prospect_keys, refresh_key_set
 from martwright.operators.relational import (anti_join, exclude_not_in, filter_current_month,
                                              join_with_multiplicity, restrict_to_keys, self_join_composite)
 from martwright.operators.windows import global_sequence, latest_per_key
-from martwright.plans import lending
+from martwright.plans import applications, lending
 from martwright.session import fresh_dir
 from martwright.sources.catalog import register_lending_sources
 from martwright.sources.tables import read_table, read_tables
@@ -292,3 +292,65 @@ UNION ALL SELECT 'trn_losnew_lmsdb', 'mst_town', count(*) FROM mst_town
 def lending_source_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and register every lending source by its two-part name; report row counts."""
     return register_lending_sources(spark, data_dir, location_root=fresh_dir(spark, "sources"))
+
+
+APPLICATION_DOSSIER_SQL = """
+WITH r AS (SELECT sz_application_no AS k, count(*) AS n FROM (SELECT DISTINCT * FROM t_document_remarks) GROUP BY 1),
+s AS (SELECT sz_application_no AS k, count(*) AS n FROM (SELECT DISTINCT * FROM t_document_scaning) GROUP BY 1),
+h AS (SELECT szloanapplnno AS k, count(*) AS n, sum(CASE WHEN creleasedyn IS DISTINCT FROM 'Y' THEN fholdamount END) AS held
+      FROM (SELECT DISTINCT * FROM tr_holdpaymentdetails) GROUP BY 1),
+d AS (SELECT sz_application_no AS k, count(*) AS n, count(*) FILTER (c_user_specified_yn = 'N') AS rejected,
+             max(CAST(trim(sz_severity) AS INTEGER)) AS highest
+      FROM (SELECT DISTINCT * FROM t_deviation) GROUP BY 1),
+b AS (SELECT sz_application_no AS k, count(*) AS n FROM (SELECT DISTINCT * FROM t_bureau_references) GROUP BY 1),
+e AS (SELECT enquiry_no AS k, max(enquiry_completed_date) AS latest FROM on_tbl_trn_qde_sourcing_det GROUP BY 1),
+keys AS (SELECT k FROM r UNION SELECT k FROM s UNION SELECT k FROM h UNION SELECT k FROM d UNION SELECT k FROM b)
+SELECT keys.k AS propno, coalesce(r.n, 0) AS remarks, coalesce(s.n, 0) AS documents, coalesce(h.n, 0) AS holds,
+       coalesce(d.n, 0) AS deviations, coalesce(b.n, 0) AS personal_references,
+       CAST(coalesce(h.held, 0) AS DECIMAL(28,2)) AS unreleased_amount, coalesce(d.rejected, 0) AS rejected_deviations,
+       d.highest AS highest_level, e.latest AS last_enquiry,
+       EXISTS (SELECT 1 FROM tbl_trn_customer_details c WHERE c.propno = keys.k AND c.source_from = 'DIYA') AS digital,
+       EXISTS (SELECT 1 FROM tbl_trn_proposallist p WHERE p.propno = keys.k) AS listed
+FROM keys LEFT JOIN r ON r.k = keys.k LEFT JOIN s ON s.k = keys.k LEFT JOIN h ON h.k = keys.k LEFT JOIN d ON d.k = keys.k
+LEFT JOIN b ON b.k = keys.k LEFT JOIN e ON e.k = keys.k WHERE keys.k IS NOT NULL
+"""
+
+
+def application_dossier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per loan application with figures from all its sources."""
+    return applications.application_dossier(*read_tables(
+        spark, data_dir, "t_document_remarks", "t_document_scaning", "tr_holdpaymentdetails", "t_deviation",
+        "t_bureau_references", "tbl_trn_proposallist", "on_tbl_trn_qde_sourcing_det", "tbl_trn_customer_details"))
+
+
+_NEWEST = "QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY dtuserdatetime DESC NULLS FIRST, {name}) = 1"
+_LOOKUPS = (  # name, details with keys a and b, master with keys a and b
+    ("hold_reason", "szreasoncode AS a, '' AS b FROM tr_holdpaymentdetails", "sz_reason_code AS a, '' AS b FROM crm_m_reason"),
+    ("deviation_reason", "sz_reason_code AS a, '' AS b FROM t_deviation", "sz_reason_code AS a, '' AS b FROM crm_m_reason"),
+    ("deviation", "sz_user_deviation_code AS a, '' AS b FROM t_deviation",
+     "szcode AS a, '' AS b FROM lending_masters WHERE szmaster = 'DEVIATION'"),
+    ("apporved_by", "sz_approval_userid AS a, '' AS b FROM t_deviation",
+     "szcode AS a, '' AS b FROM lending_masters WHERE szmaster = 'USER'"),
+    ("approval_designation", "coalesce(sz_approval_userid, sz_userid) AS a, '' AS b FROM t_deviation",
+     "ltrim(szcode, '0') AS a, '' AS b FROM lending_masters WHERE szmaster = 'EMPLOYEE'"),
+    ("address", "i_address_sr_no AS a, '' AS b FROM t_bureau_references", "i_address_sr_no AS a, '' AS b FROM enquiry_address_details"),
+    ("city", "sz_state AS a, sz_city AS b FROM enquiry_address_details",
+     "szgroup AS a, szcode AS b FROM lending_masters WHERE szmaster = 'CITY' " + _NEWEST.format(keys="szgroup, szcode", name="szdesc")),
+    ("taluk", "sz_state AS a, sz_talukcode AS b FROM enquiry_address_details",
+     "szgroup AS a, szcode AS b FROM lending_masters WHERE szmaster = 'TALUK' " + _NEWEST.format(keys="szgroup, szcode", name="szdesc")),
+    ("town", "sz_talukcode AS a, sz_towncode AS b FROM enquiry_address_details", "sztalukcode AS a, sztowncode AS b FROM mst_town "
+     + _NEWEST.format(keys="szstatecode, sztalukcode, sztowncode", name="sztowndesc")),
+)
+LENDING_LOOKUP_TESTS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS lookup, count(*) FILTER (d.a IS NULL OR d.b IS NULL) AS null_keys,
+       count(*) FILTER (d.a IS NOT NULL AND d.b IS NOT NULL AND m.n IS NULL) AS unmatched,
+       count(*) FILTER (m.n = 1) AS matched_once, count(*) FILTER (m.n > 1) AS multiplied
+FROM (SELECT {details}) d LEFT JOIN (SELECT a, b, count(*) AS n FROM (SELECT {master}) GROUP BY a, b) m ON m.a = d.a AND m.b = d.b
+""" for name, details, master in _LOOKUPS)
+
+
+def lending_lookup_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each master lookup of the lending reports: rows without key, match, or with several matches."""
+    return applications.lending_lookup_tests(*read_tables(
+        spark, data_dir, "tr_holdpaymentdetails", "t_deviation", "t_bureau_references", "enquiry_address_details",
+        "crm_m_reason", "mst_town", "lending_masters"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.quality import (approx_distinct_profile, check_accepted_values, check_not_null,
                                           check_relationship, check_unique)
-from martwright.plans import retail
+from martwright.plans import retail, revenue
 from martwright.session import fresh_dir
 from martwright.sources.catalog import ensure_database, materialize_table, materialize_view
 from martwright.sources.tables import read_table, read_tables
@@ -269,3 +269,43 @@ def approx_duplicate_key_check_job(spark: SparkSession, data_dir: str) -> DataFr
     c, o, p = _raw(spark, data_dir)
     return approx_distinct_profile([("raw_customers", c, ["id"]), ("raw_orders", o, ["id", "user_id"]),
                                     ("raw_payments", p, ["id", "order_id"])])
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH reach AS (
+  SELECT o.id, count(c.id) AS reach FROM raw_orders o LEFT JOIN raw_customers c ON c.id = o.user_id GROUP BY o.id),
+p AS (
+  SELECT CAST(p.amount AS DECIMAL(28,0)) AS cents, coalesce(r.reach, 0) AS reach,
+         CASE WHEN p.order_id IS NULL THEN 'no_order_number' WHEN r.id IS NULL THEN 'unknown_order'
+              WHEN r.reach = 0 THEN 'unknown_customer' WHEN r.reach = 1 THEN 'once' ELSE 'repeated' END AS outcome
+  FROM raw_payments p LEFT JOIN reach r ON r.id = p.order_id)
+SELECT o.outcome, count(p.outcome) AS payments,
+       CAST(CAST(coalesce(sum(p.cents), 0) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(28,2)) AS amount,
+       CAST(CAST(coalesce(sum(CAST(p.cents AS HUGEINT) * p.reach), 0) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(28,2)) AS mart_amount
+FROM (VALUES ('no_order_number'), ('unknown_order'), ('unknown_customer'), ('once'), ('repeated')) o(outcome)
+LEFT JOIN p ON p.outcome = o.outcome GROUP BY o.outcome
+"""
+
+
+def payment_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reaches a customer once, several times or never of the money in raw payments, and why."""
+    return revenue.payment_reconciliation(*_raw(spark, data_dir))
+
+
+CUSTOMER_COHORT_REVENUE_SQL = """
+WITH o AS (
+  SELECT DISTINCT id, user_id, order_date FROM raw_orders WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+p AS (SELECT order_id, sum(amount) AS cents FROM raw_payments GROUP BY order_id),
+c AS (SELECT user_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month FROM o GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, o.order_date) AS INTEGER) AS months_since,
+       any_value(s.cohort_size) AS cohort_size, count(DISTINCT o.user_id) AS active_customers, count(*) AS number_of_orders,
+       CAST(CAST(coalesce(sum(p.cents), 0) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(28,2)) AS revenue
+FROM o JOIN c USING (user_id) JOIN sizes s ON s.cohort_month = c.cohort_month LEFT JOIN p ON p.order_id = o.id
+GROUP BY 1, 2
+"""
+
+
+def customer_cohort_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue of customers by the month of their first order."""
+    return revenue.customer_cohort_revenue(*read_tables(spark, data_dir, "raw_orders", "raw_payments"))

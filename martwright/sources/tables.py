@@ -55,12 +55,14 @@ MASTER_SCHEMAS = {
     "tbl_mst_city": "szstatecode string, szcitycode string, szdesc string, dtuserdatetime timestamp_ntz",
     "tbl_mst_taluk": "szstatecode string, sztalukcode string, sztalukdesc string, dtuserdatetime timestamp_ntz",
     "t_bureau_references": (
-        "sz_application_no string, sz_ref_type string, i_srl_no int, sz_first_name string, "
+        "sz_application_no string, sz_ref_type string, i_srl_no bigint, sz_first_name string, "
         "sz_middle_name string, sz_last_name string, sz_relationship string, i_address_sr_no bigint"),
     "enquiry_address_details": (
         "i_address_sr_no bigint, sz_address_1 string, sz_address_2 string, sz_landmark string, "
         "sz_state string, sz_city string, sz_talukcode string, sz_towncode string, "
         "sz_postal_code string, sz_land_line_no string, i_mobileno bigint, sz_email string"),
+    "on_tbl_trn_qde_bureau_sourcing_det": "enquiry_no string, enquiry_completed_date timestamp_ntz, source_from string",
+    "lending_masters": "szmaster string, szgroup string, szcode string, szdesc string, dtuserdatetime timestamp_ntz",
 }
 
 # Source group of each lending table (the first part of its two-part name).

@@ -25,6 +25,8 @@ CASES = [
     (jobs.latest_town_version_nulls_last_job, jobs.LATEST_TOWN_VERSION_NULLS_LAST_SQL),
     (jobs.deviation_serial_numbers_job, jobs.DEVIATION_SERIAL_NUMBERS_SQL),
     (jobs.lending_source_ingest_job, jobs.LENDING_SOURCE_INGEST_SQL),
+    (jobs.application_dossier_job, jobs.APPLICATION_DOSSIER_SQL),
+    (jobs.lending_lookup_tests_job, jobs.LENDING_LOOKUP_TESTS_SQL),
 ]
 
 

@@ -20,6 +20,8 @@ CASES = [
     (jobs.check_not_null_job, jobs.CHECK_NOT_NULL_SQL),
     (jobs.check_accepted_values_job, jobs.CHECK_ACCEPTED_VALUES_SQL),
     (jobs.check_relationship_job, jobs.CHECK_RELATIONSHIP_SQL),
+    (jobs.payment_reconciliation_job, jobs.PAYMENT_RECONCILIATION_SQL),
+    (jobs.customer_cohort_revenue_job, jobs.CUSTOMER_COHORT_REVENUE_SQL),
 ]
 
 
