@@ -20,10 +20,10 @@ from martwright.llm.samples import labelled_sample
 from martwright.llm.text import blocks, text_bytes
 
 WINDOW = 256
-WIDTHS = (2, 3, 4, 5)
+WIDTHS = (5, 4, 3, 2)
 FILTERS = 12
 UNDETERMINED = "und"
-_BATCH = 256
+_BATCH = 32
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,24 +39,39 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``filters[w]`` holds, for each place in a filter of that width, the weight of every byte value."""
+    """``filters[k]`` holds every byte value's weights at place ``k`` of those filters that are wide enough, widest first."""
 
     labels: list[str]
-    filters: dict[int, np.ndarray]
+    filters: list[np.ndarray]
     bias: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
 
-    def responses(self, rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each window's strongest response per filter, and all responses by width."""
-        every = []
-        for width, table in self.filters.items():
-            stop = WINDOW - width + 1
-            found = table[0].take(rows[:, :stop], axis=0)
-            for k in range(1, width):
-                found += table[k].take(rows[:, k:stop + k], axis=0)
-            every.append(found)
-        return np.concatenate([x.max(axis=1) for x in every], axis=1) + self.bias, every
+    def responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's strongest response per filter, and the responses at all places where the widest filter fits."""
+        stop = WINDOW - len(self.filters) + 1
+        every = self.filters[0].take(rows[:, :stop], axis=0)
+        for k, table in enumerate(self.filters[1:], 1):
+            every[:, :, :table.shape[1]] += table.take(rows[:, k:stop + k], axis=0)
+        return every.max(axis=1) + self.bias, every
+
+    def strongest(self, rows: np.ndarray, pairs: list[np.ndarray], last: list[np.ndarray]) -> np.ndarray:
+        """As :meth:`responses`, from the tables of :meth:`byte_pairs`: fewer, wider look-ups."""
+        stop = WINDOW - len(self.filters) + 1
+        codes = rows[:, :-1].astype(np.int64) * 256 + rows[:, 1:]
+        every = pairs[0].take(codes[:, :stop], axis=0)
+        for k, table in enumerate([*pairs[1:], *last]):
+            at = 2 * (k + 1)
+            every[:, :, :table.shape[1]] += table.take((codes if len(table) > 256 else rows)[:, at:stop + at], axis=0)
+        return every.max(axis=1) + self.bias
+
+    def byte_pairs(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The tables of every two places in a row as one table for two bytes, and the last one if it is left over."""
+        pairs = []
+        for a, b in zip(self.filters[::2], self.filters[1::2]):
+            pairs.append(np.repeat(a, 256, axis=0))
+            pairs[-1][:, :b.shape[1]] += np.tile(b, (256, 1))
+        return pairs, self.filters[2 * len(pairs):]
 
     def softmax(self, top: np.ndarray) -> np.ndarray:
         logit = np.maximum(top, 0) @ self.weights + self.offset
@@ -68,7 +83,8 @@ class LanguageModel:
         rows, count = windows(texts)
         if not len(rows) or not self.labels:
             return np.full(len(texts), -1), np.zeros(len(texts))
-        each = np.concatenate([self.softmax(self.responses(rows[i:i + _BATCH])[0]) for i in range(0, len(rows), _BATCH)])
+        tables = self.byte_pairs()
+        each = np.concatenate([self.softmax(self.strongest(rows[i:i + _BATCH], *tables)) for i in range(0, len(rows), _BATCH)])
         some = count > 0
         mean = np.zeros((len(texts), len(self.labels)))
         mean[some] = np.add.reduceat(each, (np.cumsum(count) - count)[some]) / count[some][:, None]
@@ -82,7 +98,8 @@ def train_language(texts: pa.Array, labels: list[str], steps: int = 800, batch:
     names = sorted(set(labels))
     draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
     n = FILTERS * len(WIDTHS)
-    model = LanguageModel(names, {w: draw(w, 256, FILTERS, scale=0.3) for w in WIDTHS}, np.zeros(n, np.float32),
+    filters = [draw(256, FILTERS * sum(w > k for w in WIDTHS), scale=0.3) for k in range(WIDTHS[0])]
+    model = LanguageModel(names, filters, np.zeros(n, np.float32),
                           draw(n, len(names), scale=0.1), np.zeros(len(names), np.float32))
     rows, count = windows(texts)
     target = np.repeat(np.searchsorted(names, labels), count) if names else np.zeros(0, int)
@@ -90,7 +107,7 @@ def train_language(texts: pa.Array, labels: list[str], steps: int = 800, batch:
     groups = [g for g in groups if len(g)]
     if len(groups) < 2:
         return model
-    parameters = [*model.filters.values(), model.bias, model.weights, model.offset]
+    parameters = [*model.filters, model.bias, model.weights, model.offset]
     first, second = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
     for step in range(1, steps + 1):
         pick = np.concatenate([rng.choice(g, -(-batch // len(groups))) for g in groups])
@@ -100,14 +117,11 @@ def train_language(texts: pa.Array, labels: list[str], steps: int = 800, batch:
         error[np.arange(len(y)), y] -= 1
         error /= len(y)
         back = (error @ model.weights.T) * (top > 0)
-        slopes = []
-        for i, width in enumerate(WIDTHS):
-            part = back[:, i * FILTERS:(i + 1) * FILTERS]
-            best = every[i].argmax(axis=1)
-            slope = np.zeros_like(model.filters[width])
-            for k in range(width):
-                np.add.at(slope[k], (x[np.arange(len(y))[:, None], best + k], np.arange(FILTERS)), part)
-            slopes.append(slope)
+        best = every.argmax(axis=1)
+        slopes = [np.zeros_like(table) for table in model.filters]
+        for k, slope in enumerate(slopes):
+            size = slope.shape[1]
+            np.add.at(slope, (x[np.arange(len(y))[:, None], best[:, :size] + k], np.arange(size)), back[:, :size])
         slopes += [back.sum(axis=0), np.maximum(top, 0).T @ error, error.sum(axis=0)]
         for p, slope, m, v in zip(parameters, slopes, first, second):
             m += 0.1 * (slope - m)
