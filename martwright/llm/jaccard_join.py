@@ -1,8 +1,8 @@
 """Joining documents whose sets of word n-grams are nearly equal, with signature trees.
 
-Equal sets are joined first, and one document stands for each. Documents that
-agree in some group of min-hashes are brought together, and each such crowd is
-joined by a tree: a node holds the OR of its sets' bitmaps and the range of their
+Equal sets are joined first, and one document stands for each. Sets are cut into
+so many parts that two linked ones always have an equal part; documents that do
+are brought together, and each such crowd is joined by a tree: a node holds the OR of its sets' bitmaps and the range of their
 sizes. Going down from the root, a pair of nodes is left as soon as their common
 bits and sizes allow no two sets to overlap enough. What remains is compared
 exactly, unless both sets are linked already.
@@ -18,16 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.graph import connected_components
-from martwright.llm.text import NON_BLANK, blocks, constants, mix, shingles, split_words
+from martwright.llm.text import NON_BLANK, blocks, mix, shingles, split_words
 
 WORDS = 4
 PERCENT = 85
-#: Of pairs that are equal to 85 %, about one in a million shares none of BANDS groups of ROWS min-hashes; at 80 %, one
-#: in ten thousand.
-HASHES, BANDS, ROWS = 128, 64, 8
-_FACTORS = (constants(HASHES, 21) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_PICK = np.argsort(mix(np.arange(BANDS * HASHES, dtype=np.uint64) + np.uint64(1)).reshape(BANDS, HASHES), axis=1)[:, :ROWS]
-_ROW = constants(ROWS, 22)
 BITS = 2048
 LEAF = 16
 PAGE = 1000
@@ -40,35 +34,50 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(found[a:b])
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """Each set's ``BANDS`` hashes of groups of min-hashes."""
-    low = np.zeros((len(sets), HASHES), np.uint64)
-    for i, s in enumerate(sets):
-        small = (s >> np.uint64(32)).astype(np.uint32)
-        for a in range(0, len(small), 4096):
-            part = (small[a:a + 4096, None] * _FACTORS).min(axis=0)
-            low[i] = part if a == 0 else np.minimum(low[i], part)
-    return mix((mix(low)[:, _PICK] * _ROW).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+def signatures(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of parts of a set; any two different sets that are linked share at least one.
 
-
-def sketch(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id, n_shingles``, two checksums of the whole set, and its bands (none for empty sets)."""
+    For each size class that linked sets can be in, hashes are dealt into as many
+    parts for every set. Two linked sets differ in at most ``differ`` hashes and
+    so in as many parts; all other parts are equal. With all parts in one order,
+    the first ``differ + 1`` of both sets then have an equal one. Parts of many
+    hashes come first, as unrelated sets hardly share those.
+    """
+    n = len(found)
+    largest = 100 * n // percent
+    values = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
+    out = [np.zeros(0, np.uint64)]
+    for bits in range(n.bit_length(), largest.bit_length() + 1) if n else ():
+        top = (1 << bits) - 1
+        differ = (100 - percent) * (n + min(largest, top)) // (100 + percent)
+        if differ:
+            parts = top * (100 - percent) // min(65, percent) + 2
+            size = np.bincount(((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), minlength=parts)
+            ends = np.cumsum(size)
+            inside = mix(values[ends] - values[ends - size] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(bits << 40)))
+            rank = (255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56) | inside >> np.uint64(8)
+            out.append(np.partition(rank, differ)[:differ + 1])
+    return np.concatenate(out)
+
+
+def sketch(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles``, two checksums of the whole set, and its signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in blocks(batch):
                 sets = list(shingle_sets(rows.column("text"), words))
                 n = np.array([len(s) for s in sets], np.int64)
-                bands = _bands(sets)[n > 0].astype(np.int64)
+                parts = [signatures(s, percent) for s in sets]
                 sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                         for f in (lambda s: s, lambda s: mix(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)))]
-                offsets = np.concatenate([[0], np.cumsum((n > 0) * BANDS)]).astype(np.int32)
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").cast(pa.int64()), pa.array(n), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64)))],
-                    ["doc_id", "n_shingles", "k1", "k2", "bands"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(np.int64)))],
+                    ["doc_id", "n_shingles", "k1", "k2", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, k1 bigint, k2 bigint, bands array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, k1 bigint, k2 bigint, parts array<bigint>")
 
 
 class _Groups:
@@ -191,14 +200,14 @@ def jaccard_components(docs: DataFrame, work: str, words: int = WORDS, percent:
         rows.write.parquet(f"{work}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
 
-    sketches = stored(sketch(docs, words), "sketches")
+    sketches = stored(sketch(docs, words, percent), "sketches")
     some = sketches.where("n_shingles > 0")
     first = stored(some.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep")), "sets")
     reps = some.join(first.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    posts = reps.select("doc_id", F.explode("bands").alias("band"))
-    hubs = stored(posts.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                  .where("hub < last").select("band", "hub"), "hubs")
-    near = posts.join(hubs, "band").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    posts = reps.select("doc_id", F.explode("parts").alias("part"))
+    hubs = stored(posts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+                  .where("hub < last").select("part", "hub"), "hubs")
+    near = posts.join(hubs, "part").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(near, f"{work}/clusters").withColumnsRenamed({"id": "doc_id", "component": "cluster"})
     members = stored(clusters.join(sketches.select("doc_id", "n_shingles"), "doc_id"), "members")
     crowds = stored(_crowds(members, percent), "crowds")

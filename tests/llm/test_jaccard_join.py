@@ -6,7 +6,7 @@ import numpy as np
 
 from martwright.llm import jaccard_join
 from martwright.llm.graph import connected_components
-from martwright.llm.jaccard_join import jaccard_components, tree_join
+from martwright.llm.jaccard_join import jaccard_components, signatures, tree_join
 
 
 def _components(n, linked):
@@ -54,6 +54,29 @@ def test_same_as_all_pairs(spark, tmp_path, monkeypatch):
         assert sorted(tuple(r) for r in rows) == _brute(docs)
 
 
+def test_no_pair_at_the_limit_is_lost(spark, tmp_path):
+    """Pairs that share 36 of 45 word sequences, 80 %, and nothing with other pairs."""
+    docs = []
+    for k in range(6000):
+        words = [f"{k}x{i}" for i in range(48)]
+        docs += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[9:]))]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
+    rows = jaccard_components(frame, str(tmp_path / "pairs"), percent=80).collect()
+    assert len(rows) == len(docs)
+    assert [r for r in rows if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_linked_sets_share_a_signature():
+    rng = np.random.default_rng(4)
+    for percent in (50, 80, 85, 99):
+        for union in [*range(1, 150), *rng.integers(150, 3000, 100).tolist()]:
+            found = rng.integers(0, 2**64, union, np.uint64)
+            apart = union - -(-percent * union // 100)
+            for only in {0, apart // 3, apart // 2, apart}:
+                a, b = np.sort(found[only:]), np.sort(found[:len(found) - (apart - only)])
+                assert not apart or len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+
+
 def test_tree_on_many_sets():
     rng = np.random.default_rng(1)
     sets = []
