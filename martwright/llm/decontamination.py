@@ -51,10 +51,11 @@ class Items:
         item = words.text_of()
         picked = winnow(grams(words.hash, GRAM), span - GRAM + 1)
         picked = picked[(self.size[item[picked]] >= span) & (item[picked] == item[np.minimum(picked + GRAM, len(item)) - 1])]
-        self.kinds = [(GRAM, *self._sorted(grams(words.hash, GRAM), picked, item))] if len(picked) else []
+        # Size of the hashed runs, whether only winnowed ones are kept, and the runs' hashes, places and items.
+        self.kinds = [(GRAM, True, *self._sorted(grams(words.hash, GRAM), picked, item))] if len(picked) else []
         for n in np.unique(self.size[(self.size > 0) & (self.size < span)]).tolist():
             short = self.first[self.size == n]
-            self.kinds.append((n, *self._sorted(grams(words.hash, n), short, item)))
+            self.kinds.append((n, False, *self._sorted(grams(words.hash, n), short, item)))
 
     @staticmethod
     def _sorted(all_grams: np.ndarray, at: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,10 +65,10 @@ class Items:
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of an item and the document word where its first word would lie."""
         found = []
-        for k, (size, prints, at, item) in enumerate(self.kinds):
-            whole = size != GRAM or k > 0  # items shorter than a span are looked up as a whole, everywhere
+        for size, winnowed, prints, at, item in self.kinds:
             hashes = grams(words.hash, size)
-            here = np.arange(len(hashes)) if whole else winnow(hashes, self.span - GRAM + 1)
+            # Items shorter than a span are looked up as a whole, everywhere.
+            here = winnow(hashes, self.span - GRAM + 1) if winnowed else np.arange(len(hashes))
             low = np.searchsorted(prints, hashes[here])
             here, low = here[low < len(prints)], low[low < len(prints)]
             same = prints[low] == hashes[here]

@@ -61,6 +61,16 @@ def test_same_as_brute_force_with_one_block_and_with_several(spark):
         assert sum(bool(x[1]) for x in got.values()) > 20
 
 
+def test_benchmark_of_five_word_items_only(spark):
+    rng = random.Random(2)
+    say = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    items = [(i, say(5)) for i in range(40)]
+    docs = [(i, f"{say(20)} {text} {say(20)}") for i, text in items]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                 spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in found} == {i: ([(20, 25)], [str(i)]) for i, _ in items}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
