@@ -52,7 +52,7 @@ class UnigramCounter:
         self.memory = Memory()
 
     def count(self, word: str) -> int:
-        """Number of tokens of one word, whose blank is written as ``SPACE``."""
+        """Number of tokens of one word, whose blanks are written as ``SPACE``."""
         n = len(word)
         best, pieces, single = [0.0] + [-math.inf] * n, [0] * (n + 1), [False] * (n + 1)
         unknown = [False] * (n + 1)
@@ -79,17 +79,18 @@ class UnigramCounter:
         return pieces[n]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
-        """Number of tokens of each text. A text is cut before each blank, and starts with one; ``NULL`` and empty
-        texts have no tokens. Each distinct word is counted once."""
+        """Number of tokens of each text. A text is cut before each run of blanks, as pieces can hold several, and
+        starts with a blank; ``NULL`` and empty texts have no tokens. Each distinct word with its blanks is counted once."""
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(len(texts), np.int64)
         cut = data == 0x20
+        cut[1:] &= data[:-1] != 0x20
         cut[offsets[offsets < len(data)]] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
         blank = data[start] == 0x20
-        # A first word without a blank is the same word as one with it: hash what follows the blank.
+        # A first word without a blank is the same word as one with it: hash what follows the first blank.
         inner = start + blank
         full = end > inner
         hashes = np.zeros(len(start), np.uint64)
@@ -101,7 +102,7 @@ class UnigramCounter:
         if self.memory.full():
             self.memory.clear()
         each = self.memory.find(kinds, lambda new: np.array(
-            [self.count(SPACE + raw[inner[i]:end[i]].decode()) for i in example[new].tolist()], np.int64))
+            [self.count(SPACE + raw[inner[i]:end[i]].decode().replace(" ", SPACE)) for i in example[new].tolist()], np.int64))
         total = np.concatenate([[0], np.cumsum(each[codes])])
         return np.diff(total[np.searchsorted(start, offsets)])
 

@@ -14,7 +14,7 @@ def _tokenizer(vocabulary):
     unknown = [("<unk>", 0.0)]
     by_byte = any(p == "<0x00>" for p, _ in vocabulary)
     out = Tokenizer(models.Unigram(unknown + vocabulary, 0, by_byte))
-    out.pre_tokenizer = pre_tokenizers.Metaspace("▁", "always", True)
+    out.pre_tokenizer = pre_tokenizers.Metaspace("▁", "always", False)
     return out
 
 
@@ -33,7 +33,7 @@ def test_public_vocabulary(spark):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     texts = ["The quick brown fox, it's  here.\nNew line\t tab 12345", "Où est l'été ? Ça và 日本語 🙂🙂 x", "a" * 3000, None,
-             "Straße über Größe — “quotes” …"]
+             "Straße über Größe — “quotes” …", "def f(x):\n    if x:\n        return x  ", "   three blanks", " " * 40 + "x"]
     _same(spark, read_vocabulary(os.path.join(folder, "piece_bpe_32k.model")), texts)
 
 
