@@ -128,15 +128,25 @@ def drop_known_lines(batch: DataFrame, runs: LineRuns, work: str, min_chars: int
 
 
 def dedup_lines(docs: DataFrame, work: str, batches: int = 4, min_chars: int = 10) -> DataFrame:
-    """:func:`drop_known_lines` for a whole table, in ``batches`` of ascending ``doc_id`` with about equal numbers of rows."""
-    cuts = docs.select(F.percentile_approx("doc_id", F.array(*[F.lit(k / batches) for k in range(1, batches)]), 10000)
-                       .alias("cuts")).first().cuts or []
-    cuts = sorted(set(cuts))
+    """:func:`drop_known_lines` for a whole table, in ``batches`` of ascending ``doc_id`` with about equal numbers of rows.
+
+    Documents whose ``doc_id`` is ``NULL`` come last, in any order, each as a document of its own.
+    """
+    found = docs.select(F.percentile_approx("doc_id", F.array(*[F.lit(k / batches) for k in range(1, batches)]), 10000)
+                        .alias("cuts"), F.count_if(F.col("doc_id").isNull()).alias("unnamed")).first()
+    cuts = sorted(set(found.cuts or []))
     runs = LineRuns(docs.sparkSession, f"{work}/runs")
     done = []
     for k, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
-        part = docs if low is None else docs.where(F.col("doc_id") > low)
+        part = docs.where(F.col("doc_id").isNotNull() if low is None else F.col("doc_id") > low)
         part = part if high is None else part.where(F.col("doc_id") <= high)
         done.append(drop_known_lines(part, runs, f"{work}/batch-{k}", min_chars))
+    if found.unnamed:
+        # Numbered for this batch only, and stored so that the numbers stay.
+        rows = docs.where(F.col("doc_id").isNull()).select(F.monotonically_increasing_id().alias("doc_id"), "text")
+        rows.write.parquet(f"{work}/unnamed")
+        rows = docs.sparkSession.read.schema("doc_id bigint, text string").parquet(f"{work}/unnamed")
+        kept = drop_known_lines(rows, runs, f"{work}/batch-unnamed", min_chars)
+        done.append(kept.withColumn("doc_id", F.lit(None).cast("bigint")))
     runs.close()
     return reduce(DataFrame.unionByName, done)

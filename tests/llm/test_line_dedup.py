@@ -47,5 +47,15 @@ def test_runs_are_merged_and_hold_each_key_once(spark, tmp_path):
     runs.close()
 
 
+def test_documents_without_id_come_last(spark, tmp_path):
+    docs = [(1, "a line of the first\nits second line"), (None, "a line of the first\nonly here, without id"),
+            (None, "a line without id\na line of the first"), (2, "its second line"), (None, None)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    for batches in (1, 4):
+        rows = dedup_lines(frame, str(tmp_path / str(batches)), batches).collect()
+        assert sorted((r.doc_id or 0, r.text, r.n_dropped) for r in rows) == [
+            (0, "", 0), (0, "a line without id", 1), (0, "only here, without id", 1), (1, docs[0][1], 0), (2, "", 1)]
+
+
 def test_no_documents(spark, tmp_path):
     assert dedup_lines(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path / "x")).count() == 0
