@@ -18,10 +18,12 @@ from martwright.llm.jaccard_join import jaccard_components
 from martwright.llm.language import identify_language, language_model
 from martwright.llm.line_dedup import dedup_lines
 from martwright.llm.mixing import mix_sources
+from martwright.llm.piece_encoding import decode_pieces, encode_pieces, read_model
 from martwright.llm.samples import held_out
 from martwright.llm.token_counts import count_tokens, read_vocabulary
 from martwright.llm.toxicity import score_toxicity, toxicity_model
 from martwright.llm.urls import Rule, filter_urls
+from martwright.llm.whitening import fit_whitening, identity_error, whiten
 from martwright.session import fresh_dir
 
 
@@ -114,3 +116,33 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between the vectors of each label whose cosine is 0.98 or more, summed up per vector."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), fresh_dir(spark, "vectors"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents to piece ids and decode them again.
+
+    ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the comma-joined ids) and ``decoded_sha256``.
+    """
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), model), model)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each.
+
+    ``vec_id``, ``component`` (from 1), ``n`` vectors, ``deviation``, ``whitened``, ``explained``
+    (the component's share of the variance) and ``identity_error``.
+    """
+    vectors = _table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors)
+    rows = whiten(vectors, model)
+    explained = [] if model is None else (model.values / model.trace).tolist() if model.trace else []
+    error = identity_error(rows, len(explained))
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened"))
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return rows.select("vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
+                       F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+                       F.get(shares, F.col("_at")).alias("explained"), F.lit(error).alias("identity_error"))
