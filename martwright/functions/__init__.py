@@ -72,9 +72,13 @@ def text_to_int(c: ColumnOrName, strict: bool = True) -> Column:
                   ).otherwise(parsed)
 
 
-def normalize_numeric_id(c: ColumnOrName) -> Column:
-    """Read digit text as a number and write it back: strips leading zeros."""
-    return _col(c).cast("decimal(38,0)").cast("string")
+def normalize_numeric_id(c: ColumnOrName, strict: bool = True) -> Column:
+    """Read digit text as a number and write it back: strips leading zeros.
+
+    Text that is no number fails the job, or becomes NULL if not ``strict``.
+    """
+    c = _col(c)
+    return (c.cast("decimal(38,0)") if strict else c.try_cast("decimal(38,0)")).cast("string")
 
 
 def number_to_text(c: ColumnOrName, n: int) -> Column:

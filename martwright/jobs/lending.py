@@ -17,7 +17,7 @@ from martwright.operators.refresh import prospect_keys, refresh_key_set
 from martwright.operators.relational import (anti_join, exclude_not_in, filter_current_month,
                                              join_with_multiplicity, restrict_to_keys, self_join_composite)
 from martwright.operators.windows import global_sequence, latest_per_key
-from martwright.plans import applications, lending
+from martwright.plans import applications, lending, places
 from martwright.session import fresh_dir
 from martwright.sources.catalog import register_lending_sources
 from martwright.sources.tables import read_table, read_tables
@@ -354,3 +354,50 @@ def lending_lookup_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.lending_lookup_tests(*read_tables(
         spark, data_dir, "tr_holdpaymentdetails", "t_deviation", "t_bureau_references", "enquiry_address_details",
         "crm_m_reason", "mst_town", "lending_masters"))
+
+
+LINKED_APPLICATIONS_SQL = """
+WITH RECURSIVE contact AS (
+  SELECT DISTINCT sz_application_no AS propno, 'a' || i_address_sr_no AS c FROM t_bureau_references
+  WHERE sz_application_no IS NOT NULL AND i_address_sr_no IS NOT NULL
+  UNION SELECT r.sz_application_no, 'm' || a.i_mobileno FROM t_bureau_references r JOIN enquiry_address_details a USING (i_address_sr_no)
+  WHERE r.sz_application_no IS NOT NULL AND a.i_mobileno <> 0),
+link AS (SELECT DISTINCT x.propno AS a, y.propno AS b FROM contact x JOIN contact y USING (c)),
+reach AS (SELECT DISTINCT sz_application_no AS a, sz_application_no AS b FROM t_bureau_references WHERE sz_application_no IS NOT NULL
+  UNION SELECT reach.a, link.b FROM reach JOIN link ON link.a = reach.b)
+SELECT a AS propno, min(b) AS group_id, count(*) AS applications FROM reach GROUP BY a
+"""
+
+
+def linked_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of applications tied together by shared contacts of their references."""
+    references, addresses = read_tables(spark, data_dir, "t_bureau_references", "enquiry_address_details")
+    return applications.linked_applications(references, addresses, fresh_dir(spark, "linked-applications"))
+
+
+def _valid(alias: str, master: str, keys: str, name: str, match: str) -> str:
+    return f"""LEFT JOIN LATERAL (SELECT DISTINCT ON ({keys}) {name} AS {alias} FROM {master} WHERE {match}
+  AND (dtuserdatetime IS NULL OR enquired_at IS NULL OR dtuserdatetime <= enquired_at)
+  ORDER BY {keys}, dtuserdatetime DESC NULLS LAST, {name}) ON true"""
+
+
+REFERENCE_PLACES_AT_ENQUIRY_SQL = f"""
+WITH e AS (SELECT enquiry_no, max(enquiry_completed_date) AS enquired_at FROM on_tbl_trn_qde_bureau_sourcing_det GROUP BY enquiry_no),
+x AS (SELECT r.sz_application_no, r.sz_ref_type, r.i_srl_no, r.i_address_sr_no, e.enquired_at, a.sz_state, a.sz_city, a.sz_talukcode, a.sz_towncode
+      FROM t_bureau_references r JOIN enquiry_address_details a USING (i_address_sr_no) LEFT JOIN e ON e.enquiry_no = r.sz_application_no),
+cities AS (FROM lending_masters WHERE szmaster = 'CITY'), taluks AS (FROM lending_masters WHERE szmaster = 'TALUK')
+SELECT sz_application_no, sz_ref_type, i_srl_no, i_address_sr_no, enquired_at, coalesce(city, '') AS city, coalesce(taluk, '') AS taluk,
+       coalesce(town, '') AS town
+FROM x {_valid('city', 'cities', 'szgroup, szcode', 'szdesc', 'szgroup = x.sz_state AND szcode = x.sz_city')}
+{_valid('taluk', 'taluks', 'szgroup, szcode', 'szdesc', 'szgroup = x.sz_state AND szcode = x.sz_talukcode')}
+{_valid('town', 'mst_town', 'szstatecode, sztalukcode, sztowncode', 'sztowndesc', 'sztalukcode = x.sz_talukcode AND sztowncode = x.sz_towncode')}
+"""
+
+
+def reference_places_at_enquiry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names of each personal reference as they were when the application's enquiry was completed."""
+    references, addresses, enquiries, towns, masters = read_tables(
+        spark, data_dir, "t_bureau_references", "enquiry_address_details", "on_tbl_trn_qde_bureau_sourcing_det", "mst_town",
+        "lending_masters")
+    named = lending.split_masters(masters)
+    return places.reference_places_at_enquiry(references, addresses, enquiries, named["cities"], named["taluks"], towns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.quality import (approx_distinct_profile, check_accepted_values, check_not_null,
                                           check_relationship, check_unique)
-from martwright.plans import retail, revenue
+from martwright.plans import quarantine, retail, revenue
 from martwright.session import fresh_dir
 from martwright.sources.catalog import ensure_database, materialize_table, materialize_view
 from martwright.sources.tables import read_table, read_tables
@@ -309,3 +309,28 @@ GROUP BY 1, 2
 def customer_cohort_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of customers by the month of their first order."""
     return revenue.customer_cohort_revenue(*read_tables(spark, data_dir, "raw_orders", "raw_payments"))
+
+
+RETAIL_QUARANTINE_SQL = """
+WITH c AS (SELECT *, count(*) AS copies FROM raw_customers GROUP BY ALL), c2 AS (SELECT *, count(id) OVER (PARTITION BY id) AS n FROM c),
+known AS (SELECT id FROM c2 WHERE n = 1),
+o AS (SELECT *, count(*) AS copies FROM raw_orders GROUP BY ALL), o2 AS (SELECT *, count(id) OVER (PARTITION BY id) AS n FROM o),
+p AS (SELECT *, count(*) AS copies FROM raw_payments GROUP BY ALL), p2 AS (SELECT *, count(id) OVER (PARTITION BY id) AS n FROM p),
+every AS (
+  SELECT 'raw_customers' AS source, id, copies, n FROM c2 UNION ALL SELECT 'raw_orders', id, copies, n FROM o2
+  UNION ALL SELECT 'raw_payments', id, copies, n FROM p2)
+SELECT source, id, 'id' AS column_name, 'copy' AS test FROM every, range(1, copies)
+UNION ALL SELECT source, id, 'id', 'not_null' FROM every WHERE id IS NULL
+UNION ALL SELECT source, id, 'id', 'unique' FROM every WHERE n > 1
+UNION ALL SELECT 'raw_orders', id, 'user_id', 'not_null' FROM o WHERE user_id IS NULL
+UNION ALL SELECT 'raw_orders', id, 'user_id', 'relationships' FROM o WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.id = o.user_id)
+UNION ALL SELECT 'raw_orders', id, 'status', 'accepted_values' FROM o WHERE status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
+UNION ALL SELECT 'raw_payments', id, 'payment_method', 'accepted_values' FROM p WHERE payment_method NOT IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')
+"""
+
+
+def retail_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts from rows that pass the declared tests; one row per row set aside and test it failed."""
+    root = fresh_dir(spark, "retail-quarantine")
+    ensure_database(spark, "retail_accepted", root)
+    return quarantine.quarantine_build(*_raw(spark, data_dir), database="retail_accepted", root=root)

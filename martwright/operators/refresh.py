@@ -86,3 +86,28 @@ def _union_keys(key_lists: Sequence[DataFrame]) -> DataFrame:
         one = k.select(F.col(k.columns[0]).alias("_refresh_key"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def changes_by_key(before: DataFrame, after: DataFrame, rebuilt: DataFrame, on: str) -> DataFrame:
+    """What changed for each key between two versions of a report; rows without key are left out.
+
+    ``rebuilt`` lists the keys whose rows the later version built anew. ``outcome`` is ``added`` or
+    ``removed`` for keys in one version only, else ``rebuilt`` or ``carried``. ``rows_before``,
+    ``rows_after``, ``rows_added`` and ``rows_deleted`` count distinct rows. Both versions are
+    stacked and grouped, so that no join multiplies a hot key.
+    """
+    columns = after.columns
+    mark = lambda df, old: df.select(*columns, F.lit(old).alias("_old"), F.lit(not old).alias("_new"))
+    rows = mark(before, True).unionByName(mark(after, False)).where(F.col(on).isNotNull())
+    distinct = rows.groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    facts = distinct.select(on, "_old", "_new", F.lit(False).alias("_listed")).unionByName(
+        rebuilt.select(F.col(rebuilt.columns[0]).alias(on), F.lit(False).alias("_old"), F.lit(False).alias("_new"),
+                       F.lit(True).alias("_listed")).where(F.col(on).isNotNull()))
+    old, new = F.col("_old"), F.col("_new")
+    counted = facts.groupBy(on).agg(
+        F.count_if(old).alias("rows_before"), F.count_if(new).alias("rows_after"), F.count_if(new & ~old).alias("rows_added"),
+        F.count_if(old & ~new).alias("rows_deleted"), F.max("_listed").alias("_listed"))
+    outcome = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
+               .when(F.col("_listed"), "rebuilt").otherwise("carried"))
+    return counted.where("rows_before + rows_after > 0").select(
+        on, outcome.alias("outcome"), "rows_before", "rows_after", "rows_added", "rows_deleted")

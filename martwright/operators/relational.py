@@ -9,12 +9,10 @@ broadcast only from measured shuffle sizes and splits skewed partitions.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from martwright.functions import run_timestamp, varchar
 
@@ -138,34 +136,51 @@ def exclude_not_in(df: DataFrame, col: str, excluded: DataFrame) -> DataFrame:
     return kept.where((stats["rows"] == 0) | ((stats["nulls"] == 0) & F.col(col).isNotNull()))
 
 
+def per_key(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """``df.groupBy(keys).agg(figures)``, ready for a join with rows that may have a hot key.
+
+    Grouping by the keys as one struct hides from Spark that the result already lies by
+    key. The join then shuffles both sides, and only such a join can adaptive
+    execution split at a hot key.
+    """
+    grouped = df.groupBy(F.struct(*keys).alias("_keys")).agg(*figures)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
+def count_matches(df: DataFrame, keys: DataFrame, on: Sequence[str], key_on: Sequence[str] | None = None,
+                  times: str | None = None, name: str = "_times") -> DataFrame:
+    """Rows of ``df`` whose key is listed, with the number of times it is; NULL parts never match.
+
+    A row of ``keys`` counts once, or as often as its column ``times`` says. The
+    list is first counted per key (map-side combined), so that the join is many-to-one.
+    """
+    key_on = list(key_on or on)
+    listed = keys.select(*[F.col(c).alias(f"_mk{i}") for i, c in enumerate(key_on)],
+                         (F.col(times) if times else F.lit(1)).cast("bigint").alias("_listed"))
+    counted = per_key(listed, [f"_mk{i}" for i in range(len(key_on))], F.sum("_listed").alias(name))
+    return df.join(counted, [df[c] == counted[f"_mk{i}"] for i, c in enumerate(on)], "inner").select(*df.columns, name)
+
+
 def join_with_multiplicity(df: DataFrame, keys: DataFrame, on: Sequence[str],
-                           key_on: Sequence[str] | None = None) -> DataFrame:
+                           key_on: Sequence[str] | None = None, times: str | None = None) -> DataFrame:
     """Inner join of ``df`` with a key list, keeping the list's multiplicity.
 
     Equal to ``df JOIN keys USING (on)`` projected on ``df``'s columns: a key
-    listed k times yields k copies of each matching row. The list is first
-    counted per key (map-side combined), so the join itself is many-to-one
-    and copies are made row by row afterwards; a hot key never meets a
-    many-to-many join. Adaptive execution splits a skewed key's partition.
+    listed k times yields k copies of each matching row. Copies are made row by row after
+    :func:`count_matches`, so a hot key never meets a many-to-many join.
     """
-    on = list(on)
-    key_on = list(key_on or on)
-    counted = (keys.groupBy(*[F.col(c).alias(f"_mk{i}") for i, c in enumerate(key_on)])
-               .agg(F.count(F.lit(1)).alias("_mult")))
-    cond = [df[c] == counted[f"_mk{i}"] for i, c in enumerate(on)]
-    joined = df.join(counted, cond, "inner")
-    out = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mult"))))
-    return out.select(*df.columns)
+    counted = count_matches(df, keys, on, key_on, times)
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*df.columns)
 
 
-def self_join_composite(df: DataFrame, selected: DataFrame, keys: Sequence[str]) -> DataFrame:
+def self_join_composite(df: DataFrame, selected: DataFrame, keys: Sequence[str], times: str | None = None) -> DataFrame:
     """Join a selection of ``df``'s keys back to ``df`` on a composite key.
 
-    ``selected`` holds one row per selected row (repeats kept). Each row of
-    ``df`` appears once per selected row with an equal key; NULL parts never
+    ``selected`` holds one row per selected row (repeats kept), or one with the number ``times``
+    of them. Each row of ``df`` appears once per selected row with an equal key; NULL parts never
     match. Implemented with :func:`join_with_multiplicity`.
     """
-    return join_with_multiplicity(df, selected.select(*keys), keys)
+    return join_with_multiplicity(df, selected, keys, times=times)
 
 
 def lookup_composite(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -230,29 +245,6 @@ def join_theta_left(df: DataFrame, dim: DataFrame, condition: Column,
 
 # -- aggregations ------------------------------------------------------------
 
-def exact_sum_parts(df: DataFrame, amount: str):
-    """How to sum a money column exactly and fast.
-
-    Returns ``(addend, finish)``: sum ``addend`` with ``F.sum`` (NULLs
-    skipped as usual) and pass the sum to ``finish`` to get the SQL result
-    type. A decimal that fits a long (precision <= 18) is summed as its
-    unscaled long value, which avoids big-decimal arithmetic per row in the
-    aggregation buffers, and converted back exactly at the end; the result
-    type is the one ``SUM`` gives (precision + 10). A long overflow fails the
-    job under ANSI mode rather than wrapping. Other types sum as they are.
-    """
-    dtype = df.schema[amount].dataType
-    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
-        scale, precision = dtype.scale, min(38, dtype.precision + 10)
-        addend = (F.col(amount) * F.lit(10 ** scale)).cast("bigint")
-
-        def finish(total: Column) -> Column:
-            return (total.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(
-                f"decimal({precision},{scale})")
-        return addend, finish
-    return F.col(amount), lambda total: total
-
-
 def activity_summary(df: DataFrame, key: str, date_col: str, key_alias: str | None = None) -> DataFrame:
     """Per key: earliest and latest date (NULLs skipped) and the number of rows."""
     return (df.groupBy(F.col(key).alias(key_alias or key))
@@ -270,12 +262,11 @@ def sum_via_parent(child: DataFrame, parent: DataFrame, child_key: str, parent_k
     parent form one NULL group. The child is summed per key first, so the
     join sees one row per key however skewed the child is.
     """
-    addend, finish = exact_sum_parts(child, value)
-    per_key = child.groupBy(F.col(child_key).alias("_svp_key")).agg(F.sum(addend).alias("_svp_sum"))
+    sums = child.groupBy(F.col(child_key).alias("_svp_key")).agg(F.sum(value).alias("_svp_sum"))
     p = parent.select(F.col(parent_key).alias("_svp_pkey"), F.col(group_col).alias("_svp_group"))
-    joined = per_key.join(p, per_key["_svp_key"] == p["_svp_pkey"], "left")
+    joined = sums.join(p, sums["_svp_key"] == p["_svp_pkey"], "left")
     return (joined.groupBy(F.col("_svp_group").alias(group_col))
-            .agg(finish(F.sum("_svp_sum")).alias(alias)))
+            .agg(F.sum("_svp_sum").cast(sums.schema["_svp_sum"].dataType).alias(alias)))
 
 
 def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], amount: str,
@@ -287,9 +278,5 @@ def pivot_sum(df: DataFrame, key: str, category: str, values: Sequence[str], amo
     of its contributions are NULL. Unlisted categories count in the total.
     One aggregation, with map-side partial sums.
     """
-    addend, finish = exact_sum_parts(df, amount)
-    prepared = df.select(key, category, addend.alias("_addend"))
-    aggs = [finish(F.sum(F.when(F.col(category) == F.lit(v), F.col("_addend")).otherwise(F.lit(0))))
-            .alias(f"{v}_amount") for v in values]
-    aggs.append(finish(F.sum("_addend")).alias(total_alias))
-    return prepared.groupBy(key).agg(*aggs)
+    aggs = [F.sum(F.when(F.col(category) == F.lit(v), F.col(amount)).otherwise(F.lit(0))).alias(f"{v}_amount") for v in values]
+    return df.groupBy(key).agg(*aggs, F.sum(amount).alias(total_alias))

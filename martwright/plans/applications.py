@@ -8,6 +8,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.components import connected_components
+from martwright.operators.relational import per_key
 from martwright.operators.windows import latest_per_key
 from martwright.plans.lending import DEVIATION_STATUS, deviation_status_and_level
 
@@ -89,3 +91,25 @@ def lending_lookup_tests(holds: DataFrame, deviations: DataFrame, references: Da
         check_lookup("taluk", addresses, cols("sz_state", "sz_talukcode"), newest("TALUK"), cols("szgroup", "szcode")),
         check_lookup("town", addresses, cols("sz_talukcode", "sz_towncode"), town, cols("sztalukcode", "sztowncode")),
     ])
+
+
+def linked_applications(references: DataFrame, addresses: DataFrame, work: str) -> DataFrame:
+    """Groups of applications whose references share an address number or mobile number, however long the chain.
+
+    One row per application: ``propno``, ``group_id`` (the group's smallest application number) and
+    ``applications`` in the group. A mobile number of 0 links nobody. Applications are linked to
+    contacts and not to each other, so that a contact shared by many gives one link for each.
+    Intermediate tables go to the folder ``work``.
+    """
+    # Contacts sort after all applications: a component is named by its smallest application.
+    node = lambda kind, c: F.concat(F.lit(f"{kind}:"), F.col(c).cast("string"))
+    known = references.where("sz_application_no IS NOT NULL").select(node("1", "sz_application_no").alias("a"), "i_address_sr_no").distinct()
+    by_address = known.where("i_address_sr_no IS NOT NULL").select("a", node("2", "i_address_sr_no").alias("b"))
+    by_mobile = addresses.where("i_address_sr_no IS NOT NULL AND i_mobileno <> 0").select(
+        node("2", "i_address_sr_no").alias("a"), node("3", "i_mobileno").alias("b"))
+    groups = connected_components(by_address.unionByName(by_mobile), work)
+    every = known.select(F.col("a").alias("id")).distinct().join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
+    sizes = per_key(every, ["component"], F.count(F.lit(1)).alias("applications"))
+    number = lambda c: F.substring(c, 3, 2**31 - 1)
+    return every.join(sizes, "component").select(number("id").alias("propno"), number("component").alias("group_id"), "applications")

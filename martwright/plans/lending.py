@@ -14,20 +14,23 @@ users, employees, conditions) are broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import (decode_values, full_name, normalize_numeric_id, number_to_text,
                                   run_timestamp, text_prefix, text_to_int)
-from martwright.operators.refresh import layered_refresh, prospect_keys, refresh_key_set, replace_by_key
-from martwright.operators.relational import (broadcast_all_if_small, broadcast_if_small, conform_types,
-                                             join_theta_left, small_frames,
-                                             join_with_multiplicity, lookup_composite, lookup_typed_code,
-                                             project_rename, restrict_to_keys, self_join_composite)
+from martwright.operators.refresh import changes_by_key, layered_refresh, prospect_keys, replace_by_key
+from martwright.operators.relational import (anti_join, broadcast_all_if_small, broadcast_if_small, conform_types,
+                                             count_matches, join_theta_left, lookup_composite, lookup_typed_code,
+                                             per_key, project_rename, restrict_to_keys, self_join_composite,
+                                             small_frames)
 from martwright.operators.windows import global_sequence, latest_per_key
+from martwright.sources.snapshots import SnapshotStore
 
 # Published report schemas (column names keep their historic spellings so
 # that earlier snapshots line up).
@@ -102,8 +105,10 @@ SCAN_MAPPING = tuple([("sz_application_no", "propno")] +
                      [(c, _strip_prefix(c)) for c in SCAN_SOURCE_COLUMNS[1:]])
 
 
-def _keys(df: DataFrame, col: str = "propno") -> DataFrame:
-    return df.select(F.col(col).alias("propno"))
+def _keys(*lists: DataFrame) -> DataFrame:
+    """Key lists one after the other. They keep their repeats: a distinct list just before a join would
+    bind a hot application to one task."""
+    return reduce(DataFrame.unionByName, [df.select("propno") for df in lists])
 
 
 # -- document remarks ---------------------------------------------------------
@@ -136,7 +141,7 @@ def document_scanning_report(scans: DataFrame, proposal_keys: DataFrame, prospec
 
     Both passes project the same rows, so they run as one pass over the union of keys.
     """
-    keys = refresh_key_set(_keys(proposal_keys), _keys(prospects))
+    keys = _keys(proposal_keys, prospects)
     return replace_by_key(prior, scan_rows(scans, keys), keys, "propno")
 
 
@@ -203,7 +208,7 @@ def deferral_report(holds: DataFrame, reasons: DataFrame, conditions: DataFrame,
     Both passes build identical rows (same projection and run time), so they
     run as one pass over the union of keys.
     """
-    keys = refresh_key_set(_keys(proposal_keys), _keys(prospects))
+    keys = _keys(proposal_keys, prospects)
     return replace_by_key(prior, deferral_rows(holds, reasons, conditions, keys, as_of), keys, "propno")
 
 
@@ -214,9 +219,10 @@ def approver_designation(deviations: DataFrame, employees: DataFrame, checked: b
 
     Employees match on their number read as a number and written back, so
     ``'00123'`` in the master matches user ``'123'``; only the employee side
-    is normalised. No match gives ``''``.
+    is normalised, and an employee number that is no number matches nobody. No match gives ``''``.
     """
-    emp = employees.select(normalize_numeric_id("emp_no").alias("_emp_key"), F.col("designation").alias("_designation"))
+    emp = employees.select(normalize_numeric_id("emp_no", strict=False).alias("_emp_key"),
+                           F.col("designation").alias("_designation")).where(F.col("_emp_key").isNotNull())
     emp = emp if checked else broadcast_if_small(emp)
     approver = F.coalesce(F.col("sz_approval_userid"), F.col("sz_userid"))
     joined = deviations.withColumn("approval_userid", approver)
@@ -240,66 +246,57 @@ def deviation_status_and_level(deviations: DataFrame) -> DataFrame:
         "deviation_level": text_to_int("sz_severity")})
 
 
-def deviation_masters(deviation_master: DataFrame, users: DataFrame, employees: DataFrame | None,
+def deviation_masters(deviation_master: DataFrame, users: DataFrame, employees: DataFrame,
                       reasons: DataFrame) -> dict[str, DataFrame]:
     """The deviation report's lookups, size-checked (and hinted) by one job."""
-    frames = {"deviation": deviation_master.select(F.col("sz_deviation_code").alias("_dev_code"),
+    return broadcast_all_if_small({
+              "deviation": deviation_master.select(F.col("sz_deviation_code").alias("_dev_code"),
                                                    F.col("sz_deviation_desc").alias("deviation")),
               "users": users.select(F.col("szuser_code").alias("_user_code"),
                                     F.col("szuser_name").alias("apporved_by")),
-              "reasons": reasons}
-    if employees is not None:
-        frames["employees"] = employees
-    return broadcast_all_if_small(frames)
-
-
-def deviation_rows(deviations: DataFrame, deviation_master: DataFrame, users: DataFrame,
-                   employees: DataFrame | None, reasons: DataFrame, keys: DataFrame | None,
-                   as_of: datetime | None, prospect_pass: bool = False,
-                   masters: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Report rows for the deviations of the given applications (all deviations when ``keys`` is None).
-
-    The proposal pass takes the flag from ``c_status`` and resolves the
-    approver and designation; the prospect pass takes the flag from
-    ``c_user_specified_yn`` and leaves approver and designation NULL, so it
-    skips the employee lookup altogether. ``masters`` are lookups already
-    prepared by :func:`deviation_masters`.
+              "reasons": reasons, "employees": employees})
+
+
+def deviation_rows(deviations: DataFrame, masters: dict[str, DataFrame], as_of: datetime | None,
+                   prospect: Column | None = None) -> DataFrame:
+    """Report rows for deviations; ``masters`` are prepared by :func:`deviation_masters`.
+
+    The flag comes from ``c_status``, and approver and designation are resolved. Rows for
+    which ``prospect`` is true take the flag from ``c_user_specified_yn`` instead and
+    leave both empty, so no employee is looked up for them.
     """
-    m = masters or deviation_masters(deviation_master, users, None if prospect_pass else employees, reasons)
-    td = deviations if keys is None else restrict_to_keys(deviations, keys, "sz_application_no")
-    td = td.join(m["deviation"], td["sz_user_deviation_code"] == m["deviation"]["_dev_code"], "left")
-    if not prospect_pass:
-        td = approver_designation(td, m["employees"], checked=True)
+    m, prospect = masters, F.lit(False) if prospect is None else prospect
+    td = deviations.join(m["deviation"], deviations["sz_user_deviation_code"] == m["deviation"]["_dev_code"], "left")
     td = td.join(m["users"], td["sz_approval_userid"] == m["users"]["_user_code"], "left")
-    td = deviation_status_and_level(deviation_reasons(td, m["reasons"], checked=True))
-    null_text = F.lit(None).cast("string")
+    td = td.withColumns({"_prospect": prospect, "deviation_flag": F.when(prospect, F.col("c_user_specified_yn"))
+                         .otherwise(F.col("c_status")),
+                         "sz_approval_userid": F.when(~prospect, F.col("sz_approval_userid")),
+                         "sz_userid": F.when(~prospect, F.col("sz_userid"))})
+    td = deviation_status_and_level(deviation_reasons(approver_designation(td, m["employees"], checked=True),
+                                                      m["reasons"], checked=True))
     return td.select(
         F.col("sz_application_no").alias("propno"), F.col("i_deviation_srno").alias("activity_id"),
-        F.col("deviation_level").alias("slno"),
-        F.col("c_user_specified_yn" if prospect_pass else "c_status").alias("deviation_flag"),
+        F.col("deviation_level").alias("slno"), "deviation_flag",
         F.col("sz_user_deviation_code").alias("deviation_code"), "deviation",
         F.col("sz_reason_code").alias("reason_code"), "reason",
         F.col("c_mitigant_met_status").alias("mitigant_status"), "deviation_level", "apporved_by",
         "deviation_status", "appr_reason", F.col("sz_remarks_auth").alias("app_remarks"),
-        F.lit("ADMIN").alias("update_by"), run_timestamp(as_of).alias("updated_on"),
-        (null_text if prospect_pass else F.col("approval_userid")).alias("approval_userid"),
-        (null_text if prospect_pass else F.col("approval_designation")).alias("approval_designation"))
+        F.lit("ADMIN").alias("update_by"), run_timestamp(as_of).alias("updated_on"), "approval_userid",
+        F.when(~F.col("_prospect"), F.col("approval_designation")).alias("approval_designation"))
 
 
-def deviation_report(deviations: DataFrame, deviation_master: DataFrame, users: DataFrame,
-                     employees: DataFrame, reasons: DataFrame, proposal_keys: DataFrame,
-                     prospects: DataFrame, prior: DataFrame, as_of: datetime,
-                     masters: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Two-pass refresh of the deviation report; the passes differ, so both run.
+def deviation_report(deviations: DataFrame, masters: dict[str, DataFrame], proposal_keys: DataFrame,
+                     prospects: DataFrame, prior: DataFrame, as_of: datetime) -> DataFrame:
+    """Two-pass refresh of the deviation report, proposals and then prospects.
 
-    ``masters`` are lookups already prepared by :func:`deviation_masters`
-    (with employees).
+    The passes build different rows and the second wins, so each listed application is marked with
+    whether it is a prospect, and one pass over the deviations builds its rows accordingly.
     """
     k1, k2 = _keys(proposal_keys), _keys(prospects)
-    m = masters or deviation_masters(deviation_master, users, employees, reasons)
-    n1 = deviation_rows(deviations, deviation_master, users, employees, reasons, k1, as_of, masters=m)
-    n2 = deviation_rows(deviations, deviation_master, users, None, reasons, k2, as_of, prospect_pass=True, masters=m)
-    return layered_refresh(prior, [(k1, n1), (k2, n2)], "propno")
+    marks = per_key(k1.withColumn("_late", F.lit(False)).unionByName(k2.withColumn("_late", F.lit(True))),
+                    ["propno"], F.max("_late").alias("_late"))
+    listed = deviations.join(marks, deviations["sz_application_no"] == marks["propno"]).select(*deviations.columns, "_late")
+    return replace_by_key(prior, deviation_rows(listed, masters, as_of, F.col("_late")), _keys(k1, k2), "propno")
 
 
 # -- personal references ------------------------------------------------------
@@ -315,7 +312,7 @@ def latest_names(cities: DataFrame, taluks: DataFrame, towns: DataFrame,
                                ["sztowndesc"], nulls_first)})
 
 
-REFERENCE_ORDER = ("propno", "ref_type", "_srl", "ref_name", "relation", "address1", "address2", "landmark",
+REFERENCE_ORDER = ("propno", "ref_type", "ref_name", "relation", "address1", "address2", "landmark",
                    "state", "city", "taluk", "town", "pincode", "contact1", "mobile1", "email")
 
 
@@ -329,12 +326,12 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
     (application, type, serial), keeping the multiplicity that join implies,
     then to their address, then to the newest city, taluk and town names.
     Towns match on taluk and town code only unless ``match_town_state``.
-    ``slno`` numbers the rows 1..N in (application, type, serial, other
-    columns) order. ``names`` are lookups already prepared by :func:`latest_names`.
+    ``slno`` numbers the rows 1..N in the order of the other
+    columns. ``names`` are lookups already prepared by :func:`latest_names`.
     """
     comp = ["sz_application_no", "sz_ref_type", "i_srl_no"]
-    selected = join_with_multiplicity(references.select(*comp), keys, ["sz_application_no"], ["propno"])
-    ar = self_join_composite(references, selected, comp)
+    selected = count_matches(references.select(*comp), keys, ["sz_application_no"], ["propno"])
+    ar = self_join_composite(references, selected, comp, times="_times")
     ad = addresses.select("i_address_sr_no", "sz_address_1", "sz_address_2", "sz_landmark", "sz_state", "sz_city",
                           "sz_talukcode", "sz_towncode", "sz_postal_code", "sz_land_line_no", "i_mobileno",
                           "sz_email").withColumnRenamed("i_address_sr_no", "_addr_no")
@@ -351,7 +348,6 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
     null_text = F.lit(None).cast("string")
     shaped = rows.select(
         F.col("sz_application_no").alias("propno"), F.col("sz_ref_type").alias("ref_type"),
-        F.col("i_srl_no").alias("_srl"),
         full_name("sz_first_name", "sz_middle_name", "sz_last_name").alias("ref_name"),
         F.col("sz_relationship").alias("relation"), F.col("sz_address_1").alias("address1"),
         F.col("sz_address_2").alias("address2"), null_text.alias("address3"),
@@ -408,36 +404,81 @@ class LendingSources:
     bureau_customer_details: DataFrame | None = None
 
 
-def lending_month_refresh(store, src: LendingSources, as_of: datetime) -> DataFrame:
+def split_masters(masters: DataFrame) -> dict[str, DataFrame]:
+    """The small masters that one table holds together, each under its own columns, by :class:`LendingSources` name."""
+    def one(name: str, **columns: str) -> DataFrame:
+        return masters.where(F.col("szmaster") == name).select(*[F.col(c).alias(n) for n, c in columns.items()])
+
+    return {
+        "conditions": one("CONDITION", szsystemname="szgroup", szcondition="szcode", szdesc="szdesc"),
+        "deviation_master": one("DEVIATION", sz_deviation_code="szcode", sz_deviation_desc="szdesc"),
+        "users": one("USER", szuser_code="szcode", szuser_name="szdesc"),
+        "employees": one("EMPLOYEE", emp_no="szcode", designation="szdesc"),
+        "cities": one("CITY", szstatecode="szgroup", szcitycode="szcode", szdesc="szdesc", dtuserdatetime="dtuserdatetime"),
+        "taluks": one("TALUK", szstatecode="szgroup", sztalukcode="szcode", sztalukdesc="szdesc", dtuserdatetime="dtuserdatetime"),
+    }
+
+
+# Short names of the reports in summaries.
+REPORT_NAMES = {
+    "tbl_trn_document_remarks": "document_remarks", "tbl_trn_document_scaning": "document_scanning",
+    "tbl_trn_deferral": "deferral", "tbl_trn_deviation": "deviation",
+    "tbl_trn_bureau_customer_referance": "customer_reference",
+}
+
+
+def month_builds(src: LendingSources, as_of: datetime) -> dict[str, tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """For each report, the keys that the month of ``as_of`` rebuilds, and how its rows follow from the prior ones."""
+    prospects = prospect_keys(src.enquiries, src.customer_details, as_of)
+    bureau = prospect_keys(src.bureau_enquiries or src.enquiries, src.bureau_customer_details or src.customer_details, as_of)
+    proposals = _keys(src.proposals)
+    masters = deviation_masters(src.deviation_master, src.users, src.employees, src.reasons)
+    return {
+        "tbl_trn_document_remarks": (proposals, lambda prior: document_remarks_report(src.remarks, proposals, prior)),
+        "tbl_trn_document_scaning": (_keys(proposals, prospects), lambda prior: document_scanning_report(
+            src.scans, proposals, prospects, prior)),
+        "tbl_trn_deferral": (_keys(proposals, prospects), lambda prior: deferral_report(
+            src.holds, src.reasons, src.conditions, proposals, prospects, prior, as_of)),
+        "tbl_trn_deviation": (_keys(proposals, prospects), lambda prior: deviation_report(
+            src.deviations, masters, proposals, prospects, prior, as_of)),
+        "tbl_trn_bureau_customer_referance": (_keys(proposals, bureau), lambda prior: customer_reference_report(
+            src.references, src.addresses, src.cities, src.taluks, src.towns, proposals, bureau, prior, as_of)),
+    }
+
+
+def lending_month_refresh(store: SnapshotStore, src: LendingSources, as_of: datetime) -> DataFrame:
     """Refresh all five reports against their published snapshots and publish new versions.
 
     Each report reads its last published version as prior, is rebuilt for
-    the proposal list and this month's prospects, and is published as a new
-    version (see :class:`martwright.sources.snapshots.SnapshotStore`).
-    Returns one row per report: ``report, version, rows``.
+    the proposal list and this month's prospects, and is published as a new version. Returns one
+    row per report: ``as_of, report, version, rows, applications`` (distinct ones) and
+    ``carried_rows`` (taken over from the prior version: those whose key was not rebuilt).
     """
-    prospects = prospect_keys(src.enquiries, src.customer_details, as_of)
-    bureau = prospect_keys(src.bureau_enquiries or src.enquiries,
-                           src.bureau_customer_details or src.customer_details, as_of)
-    builds = {
-        "tbl_trn_document_remarks": lambda prior: document_remarks_report(src.remarks, src.proposals, prior),
-        "tbl_trn_document_scaning": lambda prior: document_scanning_report(src.scans, src.proposals, prospects,
-                                                                           prior),
-        "tbl_trn_deferral": lambda prior: deferral_report(src.holds, src.reasons, src.conditions, src.proposals,
-                                                          prospects, prior, as_of),
-        "tbl_trn_deviation": lambda prior: deviation_report(src.deviations, src.deviation_master, src.users,
-                                                            src.employees, src.reasons, src.proposals, prospects,
-                                                            prior, as_of),
-        "tbl_trn_bureau_customer_referance": lambda prior: customer_reference_report(
-            src.references, src.addresses, src.cities, src.taluks, src.towns, src.proposals, bureau, prior, as_of),
-    }
     parts = []
-    for report, build in builds.items():
+    for report, (keys, build) in month_builds(src, as_of).items():
         version, published = store.refresh_versioned(report, REPORTS[report], build)
-        parts.append(published.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(report).alias("report"), F.lit(version).cast("bigint").alias("version"),
-                             F.col("rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        known = published.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("propno").alias("applications"))
+        carried = anti_join(published.select("propno"), keys, "propno").agg(F.count(F.lit(1)).alias("carried_rows"))
+        parts.append(known.select(
+            run_timestamp(as_of).alias("as_of"), F.lit(REPORT_NAMES[report]).alias("report"),
+            F.lit(version).cast("bigint").alias("version"), "rows", "applications", carried.scalar().alias("carried_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Columns that differ between two builds of the same row: run stamps, and numbers given anew in each run.
+VOLATILE = {"tbl_trn_deferral": ["update_on"], "tbl_trn_deviation": ["updated_on"],
+            "tbl_trn_bureau_customer_referance": ["update_on", "slno"]}
+
+
+def lending_change_log(store: SnapshotStore, src: LendingSources, as_of: datetime) -> DataFrame:
+    """What the refresh of ``as_of``'s month changed: the published version of each report against the one before it.
+
+    One row per report and application as :func:`~martwright.operators.refresh.changes_by_key` gives them.
+    """
+    parts = []
+    for report, (keys, _) in month_builds(src, as_of).items():
+        version = store.published(report)[0]
+        before, after = (store.read_version(report, v, REPORTS[report]).drop(*VOLATILE.get(report, []))
+                         for v in (version - 1, version))
+        parts.append(changes_by_key(before, after, keys, "propno").select(F.lit(REPORT_NAMES[report]).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, parts)

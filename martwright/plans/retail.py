@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import MONEY_SUM, cents_to_units
 from martwright.operators.quality import DataTest, run_tests
-from martwright.operators.relational import (activity_summary, exact_sum_parts, pivot_sum, restrict_to_keys,
-                                             sum_via_parent)
+from martwright.operators.relational import (activity_summary, pivot_sum, restrict_to_keys, sum_via_parent)
 from martwright.sources.catalog import materialize_table, materialize_view
 
 # Payment methods that get a column of their own in the order mart.
@@ -69,14 +68,13 @@ def customer_mart(customers: DataFrame, orders: DataFrame, payments: DataFrame)
     and everything per customer is computed in one aggregation over order
     rows. A customer without orders gets NULL in all four figures.
     """
-    addend, finish = exact_sum_parts(payments, "amount")
-    per_order = payments.groupBy("order_id").agg(F.sum(addend).alias("_order_value"))
+    per_order = payments.groupBy("order_id").agg(F.sum("amount").alias("_order_value"))
     order_rows = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
     per_customer = (order_rows.join(per_order, "order_id", "left").groupBy("customer_id")
                     .agg(F.min("order_date").alias("first_order"),
                          F.max("order_date").alias("most_recent_order"),
                          F.count(F.lit(1)).alias("number_of_orders"),
-                         finish(F.sum("_order_value")).cast(MONEY_SUM).alias("customer_lifetime_value")))
+                         F.sum("_order_value").cast(MONEY_SUM).alias("customer_lifetime_value")))
     return customers.join(per_customer, "customer_id", "left").select(*CUSTOMER_MART_COLUMNS)
 
 

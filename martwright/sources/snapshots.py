@@ -58,6 +58,14 @@ class SnapshotStore:
             return self.spark.createDataFrame([], st)
         return self.spark.read.schema(schema).parquet(current[1])
 
+    def read_version(self, report: str, version: int, schema: str | StructType) -> DataFrame:
+        """An earlier version, or an empty frame of ``schema`` for a version that was never published."""
+        if self.published(report) is None:
+            return self._read(None, schema)
+        log = self.spark.read.schema(VERSIONS_SCHEMA).parquet(self._log_path(report))
+        row = log.where(F.col("version") == version).first()
+        return self._read(row and (row["version"], row["path"]), schema)
+
     def publish(self, report: str, df: DataFrame, after: int | None = None) -> int:
         """Write ``df`` as a new version, then make it the published one.
 

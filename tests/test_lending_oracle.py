@@ -3,6 +3,7 @@
 import pytest
 
 from martwright.jobs import lending as jobs
+from martwright.jobs import lending_months
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +28,9 @@ CASES = [
     (jobs.lending_source_ingest_job, jobs.LENDING_SOURCE_INGEST_SQL),
     (jobs.application_dossier_job, jobs.APPLICATION_DOSSIER_SQL),
     (jobs.lending_lookup_tests_job, jobs.LENDING_LOOKUP_TESTS_SQL),
+    (jobs.linked_applications_job, jobs.LINKED_APPLICATIONS_SQL),
+    (jobs.reference_places_at_enquiry_job, jobs.REFERENCE_PLACES_AT_ENQUIRY_SQL),
+    (lending_months.lending_months_job, lending_months.LENDING_MONTHS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ from martwright.operators import (check_accepted_values, check_not_null, check_r
                                   conform_types, exclude_not_in, filter_current_month, global_sequence,
                                   join_theta_left, join_with_multiplicity, latest_per_key, layered_refresh,
                                   lookup_typed_code, pivot_sum, replace_by_key, self_join_composite)
+from martwright.operators.refresh import changes_by_key
 from martwright.operators.relational import small_frames
 from martwright.plans import lending
 
@@ -229,3 +230,38 @@ def test_small_frames_counts_each_frame_against_the_bound(spark):
     four = spark.range(4).repartition(4)
     assert small_frames({"three": three, "empty": empty, "four": four}, max_rows=3) == {
         "three": True, "empty": True, "four": False}
+
+
+def test_hot_key_is_split_over_tasks(spark):
+    """Half of all rows have one key; the join with the counted list must not leave them to one task."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        key = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k")
+        rows = spark.range(200_000).select(key, "id")
+        listed = spark.createDataFrame([("hot",), ("hot",), ("1",)], "k string")
+        out = join_with_multiplicity(rows, listed, ["k"])
+        assert len(out.collect()) == 200_001
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_employee_number_that_is_no_number_matches_nobody(spark):
+    deviations = spark.createDataFrame([("7", None), ("TK14", None)], "sz_approval_userid string, sz_userid string")
+    employees = spark.createDataFrame([("TK14", "x"), ("007", "Grade 1"), (None, "y")], "emp_no string, designation string")
+    out = lending.approver_designation(deviations, employees)
+    assert sorted(tuple(r) for r in out.select("approval_userid", "approval_designation").collect()) == [("7", "Grade 1"), ("TK14", "")]
+
+
+def test_changes_by_key(spark):
+    old = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("c", 1), (None, 9), ("e", 5)], "k string, v int")
+    new = spark.createDataFrame([("a", 1), ("a", 2), ("c", 1), ("d", 1), (None, 9), ("e", 5)], "k string, v int")
+    out = changes_by_key(old, new, spark.createDataFrame([("a",), ("b",), ("d",), ("e",), (None,), ("z",)], "k string"), "k")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("a", "rebuilt", 1, 2, 1, 0), ("b", "removed", 1, 0, 0, 1), ("c", "carried", 1, 1, 0, 0), ("d", "added", 0, 1, 1, 0),
+        ("e", "rebuilt", 1, 1, 0, 0)]

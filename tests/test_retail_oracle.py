@@ -22,6 +22,7 @@ CASES = [
     (jobs.check_relationship_job, jobs.CHECK_RELATIONSHIP_SQL),
     (jobs.payment_reconciliation_job, jobs.PAYMENT_RECONCILIATION_SQL),
     (jobs.customer_cohort_revenue_job, jobs.CUSTOMER_COHORT_REVENUE_SQL),
+    (jobs.retail_quarantine_job, jobs.RETAIL_QUARANTINE_SQL),
 ]
 
 
