@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.text import Words, blocks, constants, mix, split_words
+from martwright.llm.text import Words, blocks, constants, mix, slices, split_words
 
 GRAM = 5
+AT_ONCE = 1 << 20  # matches, and words laid over each other, that are in memory at a time
 _NTH = constants(64, 7)
 
 
@@ -62,9 +63,8 @@ class Items:
         order = at[np.argsort(all_grams[at], kind="stable")]
         return all_grams[order], order, item[order]
 
-    def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of an item and the document word where its first word would lie."""
-        found = []
+    def candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an item and the document word where its first word would lie, some at a time."""
         for size, winnowed, prints, at, item in self.kinds:
             hashes = grams(words.hash, size)
             # Items shorter than a span are looked up as a whole, everywhere.
@@ -73,24 +73,35 @@ class Items:
             here, low = here[low < len(prints)], low[low < len(prints)]
             same = prints[low] == hashes[here]
             here, low = here[same], low[same]
-            n = np.searchsorted(prints, hashes[here], "right") - low
-            match = np.arange(int(n.sum())) + np.repeat(low - np.cumsum(n) + n, n)
-            found.append(np.stack([item[match], np.repeat(here, n) - at[match] + self.first[item[match]]]))
-        pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-        return pairs[0], pairs[1]
+            times = np.searchsorted(prints, hashes[here], "right") - low
+            for a, b in slices(times, AT_ONCE):
+                n = times[a:b]
+                match = np.arange(int(n.sum())) + np.repeat(low[a:b] - np.cumsum(n) + n, n)
+                begin = np.repeat(here[a:b], n) - at[match] + self.first[item[match]]
+                # In order and without repeats; places can lie before the first word.
+                pair = np.unique(item[match] * (1 << 40) + begin + (1 << 39))
+                pair_item, pair_begin = pair >> 40, (pair & ((1 << 40) - 1)) - (1 << 39)
+                for c, d in slices(self.size[pair_item], AT_ONCE):
+                    yield pair_item[c:d], pair_begin[c:d]
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words are hit, and the pairs of text and item that share a window."""
-        hit = np.zeros(len(words) + 1, np.int64)
-        item, begin = self.candidates(words)
-        if not len(item):
-            return hit[:-1] > 0, item, item
+        hit, text_of, found = np.zeros(len(words) + 1, np.int64), words.text_of(), [np.zeros((2, 0), np.int64)]
+        for item, begin in self.candidates(words):
+            start, end, of = self._shared(words, text_of, item, begin)
+            np.add.at(hit, start, 1)
+            np.add.at(hit, end, -1)
+            found.append(np.unique(np.stack([text_of[start], of]), axis=1))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return np.cumsum(hit)[:-1] > 0, pairs[0], pairs[1]
+
+    def _shared(self, words: Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First words, words after the last, and items of the passages that items share with texts when laid over them."""
         size = self.size[item]
         ends = np.cumsum(size)
         pair = np.repeat(np.arange(len(item)), size)
         offset = np.arange(int(ends[-1])) - np.repeat(ends - size, size)
         at = begin[pair] + offset
-        text = words.text_of()
         inside = (at >= 0) & (at < len(words))
         at = np.clip(at, 0, len(words) - 1)
         same = inside & (words.hash[at] == self.hash[self.first[item][pair] + offset])
@@ -101,10 +112,7 @@ class Items:
         length = np.diff(np.append(start, len(same)))
         full = same[start] & (length >= np.minimum(size[pair[start]], self.span))
         start, length = start[full], length[full]
-        np.add.at(hit, at[start], 1)
-        np.add.at(hit, at[start] + length, -1)
-        found = np.unique(np.stack([text[at[start]], item[pair[start]]]), axis=1)
-        return np.cumsum(hit)[:-1] > 0, found[0], found[1]
+        return at[start], at[start] + length, item[pair[start]]
 
 
 def _runs(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,7 @@ from martwright.llm.piece_encoding import decode_pieces, encode_pieces, read_mod
 from martwright.llm.samples import held_out
 from martwright.llm.token_counts import count_tokens, read_vocabulary
 from martwright.llm.toxicity import score_toxicity, toxicity_model
+from martwright.llm.url_examples import labelled_urls
 from martwright.llm.urls import Rule, filter_urls
 from martwright.llm.whitening import fit_whitening, identity_error, whiten
 from martwright.session import fresh_dir
@@ -88,9 +89,9 @@ URL_RULES = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Ru
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by a rule or else by a model of the URLs that rules decide."""
+    """Whether each page's URL is allowed or blocked, by a rule or else by a model of labelled site names."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+    return filter_urls(pages, URL_RULES, labelled_urls(spark)).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict | int, max_chars: int = 20_000) -> pa.Table:
-    """``text`` and ``label`` of a bounded, repeatable sample of labelled documents.
+    """``text``, ``label``, ``doc_id`` and ``cut`` of a bounded, repeatable sample of labelled documents.
 
     ``labels`` holds ``doc_id`` and ``label``. Of each label at most ``most`` rows
     (a number, or one for each label) are taken in the order of their ids'
-    hashes. Texts longer than ``max_chars`` are left out, not cut. The sampled
+    hashes. A text longer than ``max_chars`` gives a window of that many characters, at a place that
+    follows from its id, and is marked ``cut``. The sampled
     ids are few by that bound, so they are sent to the tasks that read the texts.
     """
     rows = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isNotNull())
@@ -34,5 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict |
         last = Window.partitionBy("label").orderBy("_hash", "doc_id")
         few = rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= most)
         chosen = few.withColumn("_n", F.row_number().over(last)).where(F.col("_n") <= most).select("doc_id", "label")
-    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").toArrow().sort_by("doc_id")
+    over = F.length("text") - max_chars
+    start = F.when(over > 0, F.pmod(F.xxhash64("doc_id"), over.cast("bigint") + 1)).otherwise(0).cast("int") + 1
+    texts = docs.select("doc_id", F.substring(F.col("text"), start, max_chars).alias("text"), (over > 0).alias("cut"))
+    found = texts.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    return found.select("text", "label", "doc_id", "cut").toArrow().sort_by("doc_id")

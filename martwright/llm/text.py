@@ -50,13 +50,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut a list into runs whose sizes add up to about ``limit``."""
+    cut = (np.cumsum(sizes) - sizes) // limit
+    starts = np.flatnonzero(np.diff(cut, prepend=-1)).tolist()
+    return zip(starts, [*starts[1:], len(sizes)])
+
+
 def blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text; every row is in one run."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
-    cut = (np.cumsum(sizes) - sizes) // limit
-    starts = np.flatnonzero(np.diff(cut, prepend=-1))
-    for a, b in zip(starts, [*starts[1:], len(sizes)]):
-        yield batch.slice(int(a), int(b - a))
+    for a, b in slices(sizes, limit):
+        yield batch.slice(a, b - a)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +125,31 @@ def split_words(texts: pa.Array, inside: np.ndarray = WORD, lower: bool = True)
     return Words(data, start, end, np.searchsorted(start, offsets), hash_spans(data, start, end))
 
 
+def word_kinds(texts: pa.Array, limit: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, Words]:
+    """For each word of many texts the number of its kind, each text's first word (one more for the end), and the kinds.
+
+    As :func:`split_words` for all texts at once, but only one block's bytes and places are in memory at a time.
+    """
+    hashes, counts, known = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(0, np.uint64)
+    spelled, sizes, kinds = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], [known]
+    for rows in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), limit=limit):
+        words = split_words(rows.column(0))
+        hashes.append(words.hash)
+        counts.append(np.diff(words.first))
+        example = words.distinct()[1]
+        new = example[~np.isin(words.hash[example], known)]
+        start, size = words.start[new], (words.end - words.start)[new]
+        spelled.append(words.data[np.arange(int(size.sum())) + np.repeat(start - np.cumsum(size) + size, size)])
+        sizes.append(size)
+        kinds.append(words.hash[new])
+        known = np.concatenate([known, kinds[-1]])
+    # New kinds were kept in the order in which they first occur, which is also how they are numbered.
+    codes, _ = pd.factorize(np.concatenate(hashes))
+    end = np.cumsum(np.concatenate(sizes))
+    return codes.astype(np.int32), np.concatenate([[0], np.cumsum(np.concatenate(counts))]), Words(
+        np.concatenate(spelled), end - np.concatenate(sizes), end, np.array([0, len(known)]), known)
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``size`` words inside one text, and each text's first run (one more for the end).
 

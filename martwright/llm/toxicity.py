@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from martwright.llm.samples import labelled_sample
-from martwright.llm.text import Words, blocks, ngrams, split_words
+from martwright.llm.text import Words, blocks, ngrams, split_words, word_kinds
 
 WINDOW = 2
 NGRAMS = (3, 4, 5, 6)
@@ -63,6 +64,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
+def _parts(kinds: Words, size: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of words with the n-grams of each, and the places in the run of the words that they are from."""
+    for start in range(0, len(kinds), size):
+        part = np.arange(start, min(start + size, len(kinds)))
+        yield part, *subwords(kinds, part)
+
+
+def _sums(to: np.ndarray, values: np.ndarray, at: np.ndarray, n: int, step: int = 1 << 20) -> np.ndarray:
+    """Sums of ``values[at]`` by ``to``, without holding all of ``values[at]``."""
+    return sum((np.bincount(to[k:k + step], values[at[k:k + step]], n) for k in range(0, len(to), step)), np.zeros(n))
+
+
 def train_toxicity(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int = 60, rate: float = 1.0,
                    min_texts: int = 8, seed: int = 1) -> ToxicityModel:
     """Fit n-gram vectors and the softmax to labelled texts by adaptive gradient steps over all texts.
@@ -76,42 +89,52 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epoc
     toxic = np.asarray(toxic, np.float64)
     share = toxic.mean() if len(toxic) else 0.0
     prior = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    words = split_words(texts)
-    if not len(words) or share in (0.0, 1.0):
+    codes, first, kinds = word_kinds(texts)
+    if not len(codes) or share in (0.0, 1.0):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
-    codes, example = words.distinct()
-    grams, owner = subwords(words, example)
-    n_grams = np.maximum(np.bincount(owner, minlength=len(example)), 1)
-    text_of = words.text_of()
-    pairs = np.unique(codes * np.int64(len(texts)) + text_of) // len(texts)
-    common = np.bincount(grams, np.bincount(pairs, minlength=len(example))[owner], BUCKETS) >= min_texts
-    grams, owner = grams[common[grams]], owner[common[grams]]
-    used, grams = np.unique(grams, return_inverse=True)
+    n_kinds = len(kinds)
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
+    n_texts = np.bincount(np.unique(codes * np.int64(len(texts)) + text_of) // len(texts), minlength=n_kinds)
+    met, n_grams = np.zeros(BUCKETS), np.ones(n_kinds)
+    for part, gram, of in _parts(kinds):
+        met += np.bincount(gram, n_texts[part][of], BUCKETS)
+        n_grams[part] = np.maximum(np.bincount(of, minlength=len(part)), 1)
+    # N-grams that stay are numbered anew; 32 bits do for them and for words.
+    used = np.flatnonzero(met >= min_texts)
+    number = np.full(BUCKETS, -1, np.int32)
+    number[used] = np.arange(len(used))
+    grams, owner = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for part, gram, of in _parts(kinds):
+        stay = number[gram] >= 0
+        grams.append(number[gram[stay]])
+        owner.append(part[of[stay]].astype(np.int32))
+    grams, owner = np.concatenate(grams), np.concatenate(owner)
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (len(used), dimensions))
     weights, bias = rng.normal(0, 1, dimensions), prior
     seen_v, seen_w, seen_b = np.full(len(used), 1e-8), np.full(dimensions, 1e-8), 1e-8
-    filled = np.flatnonzero(np.diff(words.first))
+    n_words = np.diff(first)
+    filled = np.flatnonzero(n_words)
     for epoch in range(epochs):
-        logit = np.bincount(owner, (vectors @ weights)[grams], len(example)) / n_grams
-        means, at, starts = window_means(logit[codes], words.first)
+        logit = _sums(owner, vectors @ weights, grams, n_kinds) / n_grams
+        means, at, starts = window_means(logit[codes], first)
         if epoch < epochs // 4:
-            value = np.bincount(text_of, logit[codes], len(texts))[filled] / np.diff(words.first)[filled]
+            value = np.bincount(text_of, logit[codes], len(texts))[filled] / n_words[filled]
             error = 1 / (1 + np.exp(-(value + bias))) - toxic[filled]
             per_text = np.zeros(len(texts))
-            per_text[filled] = error / np.diff(words.first)[filled]
-            per_word = np.bincount(codes, per_text[text_of], len(example))
+            per_text[filled] = error / n_words[filled]
+            per_word = np.bincount(codes, per_text[text_of], n_kinds)
         else:
             top = np.maximum.reduceat(means, starts[:-1][filled])
             error = 1 / (1 + np.exp(-(top + bias))) - toxic[filled]
             window_text = np.repeat(np.arange(len(filled)), np.diff(starts)[filled])
             best = np.flatnonzero(means == top[window_text])
             best = best[np.unique(window_text[best], return_index=True)[1]]
-            size = np.minimum(np.diff(words.first)[filled], WINDOW)
+            size = np.minimum(n_words[filled], WINDOW)
             inside = np.arange(WINDOW)[None, :] < size[:, None]
             place = np.where(inside, at[best][:, None] + np.arange(WINDOW), 0)
-            per_word = np.bincount(codes[place[inside]], np.repeat(error / size, size), len(example))
-        pull = np.bincount(grams, (per_word / n_grams)[owner], len(used))
+            per_word = np.bincount(codes[place[inside]], np.repeat(error / size, size), n_kinds)
+        pull = _sums(grams, per_word / n_grams, owner, len(used))
         step_w, step_b = pull @ vectors, error.sum()
         seen_v += pull ** 2
         seen_w += step_w ** 2
@@ -127,6 +150,10 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epoc
 def toxicity_model(docs: DataFrame, labels: DataFrame, toxic: int = 1500, harmless: int = 3000) -> ToxicityModel:
     """Train on at most so many documents of each kind; ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1)."""
     sample = labelled_sample(docs, labels, "toxic", {1: toxic, 0: harmless})
+    # A window of a long toxic text may lack what makes it toxic, so it only serves where no text is whole.
+    whole = pc.or_(pc.equal(sample.column("label"), 0), pc.invert(sample.column("cut")))
+    if pc.any(pc.and_(whole, pc.equal(sample.column("label"), 1))).as_py():
+        sample = sample.filter(whole)
     return train_toxicity(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
 
 

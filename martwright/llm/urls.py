@@ -99,12 +99,14 @@ def train_url_model(hosts: pa.Array, paths: pa.Array, blocked: np.ndarray, epoch
     return UrlModel(weights, float(bias))
 
 
-def filter_urls(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None, most: int = 5000) -> DataFrame:
+def filter_urls(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None, most: int = 5000,
+                block_from: float = 0.7) -> DataFrame:
     """Add ``host, path, rule, verdict, block_score`` to ``urls``, which holds ``url``.
 
-    The verdict is the longest fitting rule's, else the model's. ``labelled`` is a
+    The verdict is the longest fitting rule's, else the model's, which blocks from a score of ``block_from``
+    on: names that are like none in the table score near 0.5 and are allowed. ``labelled`` is a
     table of ``url`` and ``verdict``; without one, the URLs that rules decide are
-    the examples. At most ``most`` of each verdict are learned from, chosen by hash.
+    the examples. ``block_score`` is ``NULL`` where a rule decides. At most ``most`` of each verdict are learned from, chosen by hash.
     """
     ruled = apply_rules(urls, rules)
     known = ruled.where("rule IS NOT NULL") if labelled is None else \
@@ -120,6 +122,7 @@ def filter_urls(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame | No
     def score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(model.block_score(hosts, paths))
 
-    return (ruled.withColumn("block_score", score("host", "path"))
-            .withColumn("verdict", F.coalesce("rule_verdict", F.when(F.col("block_score") >= 0.5, BLOCK).otherwise(ALLOW)))
+    open_ = F.col("rule").isNull()
+    return (ruled.withColumn("block_score", F.when(open_, score(F.when(open_, F.col("host")), F.when(open_, F.col("path")))))
+            .withColumn("verdict", F.coalesce("rule_verdict", F.when(F.col("block_score") >= block_from, BLOCK).otherwise(ALLOW)))
             .drop("rule_verdict"))

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
-from martwright.llm.decontamination import find_benchmark_items
+import pyarrow as pa
+
+from martwright.llm.decontamination import Items, find_benchmark_items
+from martwright.llm.text import split_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -76,3 +80,15 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert [tuple(r) for r in find_benchmark_items(docs, none).collect()] == [(1, 2, [], [])]
     assert find_benchmark_items(docs.limit(0), none).count() == 0
+
+
+def test_one_repeated_word_takes_little_memory():
+    """4 MB of one word against an item that repeats it, too."""
+    known = Items(pa.array(["spam " * 60]), 10)
+    words = split_words(pa.array(["spam " * 800_000 + "end"]))
+    tracemalloc.start()
+    hit, text, item = known.find(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hit.sum() == 800_000 and (text.tolist(), item.tolist()) == ([0], [0])
+    assert peak < 300e6

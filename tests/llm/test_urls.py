@@ -2,6 +2,7 @@
 
 import re
 
+from martwright.llm.url_examples import labelled_urls
 from martwright.llm.urls import Rule, filter_urls
 
 RULES = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow"),
@@ -34,3 +35,16 @@ def test_learned_verdict(spark):
     rows = filter_urls(pages, [], spark.createDataFrame(labelled, "url string, verdict string")).collect()
     assert all((r.verdict == "block") == ("casino" in r.url) for r in rows)
     assert {r.verdict for r in filter_urls(pages, []).collect()} == {"allow"}
+
+
+def test_labelled_names_decide_under_every_ending(spark):
+    """Names that the table doesn't hold, made up for the test, under all endings and below rules."""
+    blocked = ["mega-casino", "poker-bonus", "free-bets", "hot-porn", "cheap-viagra", "torrent-keygen", "casino-win", "adult-dating"]
+    allowed = ["village-library", "science-news", "garden-museum", "history-lessons", "weather-data", "cooking-guide", "tionble", "ththe"]
+    urls = [f"http://{prefix}{name}.{ending}/de/{k}.html" for k, name in enumerate(blocked + allowed)
+            for ending in ("net", "org", "example.org", "example.net") for prefix in ("", "www.")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = filter_urls(pages, RULES, labelled_urls(spark)).collect()
+    right = [(r.verdict == "block") == any(name in r.url for name in blocked) for r in rows]
+    assert sum(right) / len(right) > 0.95
+    assert all(r.block_score is not None for r in rows)
