@@ -95,3 +95,40 @@ def prospect_keys_stream_job(spark: SparkSession, data_dir: str, as_of: datetime
                                                read_table(spark, data_dir, "tbl_trn_customer_details"), as_of, state)
     q.awaitTermination()
     return lending_streams.current_prospect_keys(spark, state)
+
+
+CUSTOMER_ORDERS_CURRENT_STREAM_SQL = """
+WITH v AS (SELECT *, coalesce(list_position(['placed', 'shipped', 'completed', 'return_pending', 'returned'], status), 0) AS stage FROM raw_orders),
+o AS (FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY stage DESC, order_date DESC NULLS LAST, user_id DESC NULLS LAST,
+                                        status DESC NULLS LAST) = 1)
+SELECT user_id, count(*) AS number_of_orders, min(order_date) AS first_order, max(order_date) AS most_recent_order,
+       count(*) FILTER (stage IN (1, 2)) AS open_orders, count(*) FILTER (stage = 3) AS completed_orders,
+       count(*) FILTER (stage IN (4, 5)) AS returned_orders, count(*) FILTER (stage = 0) AS other_orders
+FROM o GROUP BY user_id
+"""
+
+
+def customer_orders_current_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's order figures while orders arrive again with another status, date or customer."""
+    state = fresh_dir(spark, "current-orders-stream")
+    streams.await_all(streams.maintain_current_orders(stream_table(spark, data_dir, "raw_orders"), state))
+    return streams.current_customer_orders(spark, state)
+
+
+DOCUMENTS_AS_OF = datetime(2024, 7, 31)
+
+ENQUIRIES_WITHOUT_DOCUMENTS_STREAM_SQL = f"""
+SELECT DISTINCT enquiry_no, enquiry_completed_date, enquiry_completed_date + INTERVAL 30 DAY AS due_at
+FROM on_tbl_trn_qde_sourcing_det e
+WHERE enquiry_completed_date + INTERVAL 30 DAY <= TIMESTAMP '{DOCUMENTS_AS_OF}' AND NOT EXISTS (
+  SELECT 1 FROM t_document_scaning s WHERE s.sz_application_no = e.enquiry_no
+  AND s.dt_doc_date BETWEEN e.enquiry_completed_date AND e.enquiry_completed_date + INTERVAL 30 DAY)
+"""
+
+
+def enquiries_without_documents_stream_job(spark: SparkSession, data_dir: str, as_of: datetime = DOCUMENTS_AS_OF) -> DataFrame:
+    """Stalled enquiries: no document dated within 30 days of completion, from both streams."""
+    state = fresh_dir(spark, "enquiry-documents-stream")
+    streams.await_all(lending_streams.maintain_enquiry_documents(
+        stream_table(spark, data_dir, "on_tbl_trn_qde_sourcing_det"), stream_table(spark, data_dir, "t_document_scaning"), state))
+    return lending_streams.enquiries_without_documents(spark, state, as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions import run_timestamp
 from martwright.operators.refresh import DIGITAL_CHANNEL, replace_by_key
 from martwright.operators.relational import filter_current_month, restrict_to_keys
 from martwright.plans import lending
@@ -47,6 +48,34 @@ def current_prospect_keys(spark: SparkSession, state_dir: str) -> DataFrame:
     return append_sink_rows(spark, f"{state_dir}/prospects", "propno string")
 
 
+WAIT = "INTERVAL 30 DAYS"
+
+
+def maintain_enquiry_documents(enquiries: DataFrame, scans: DataFrame, state_dir: str,
+                               trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the times of completed enquiries and of dated documents as both arrive (file sinks, exactly-once).
+
+    A document can arrive long before or after its enquiry and still counts by its date, so no watermark drops rows.
+    """
+    parts = {"enquiries": enquiries.select("enquiry_no", "enquiry_completed_date").where("enquiry_completed_date IS NOT NULL"),
+             "documents": scans.select("sz_application_no", "dt_doc_date").where("sz_application_no IS NOT NULL AND dt_doc_date IS NOT NULL")}
+    return [rows.writeStream.queryName(f"{name}_{abs(hash(state_dir))}").format("parquet").option("path", f"{state_dir}/{name}")
+            .option("checkpointLocation", f"{state_dir}/checkpoints/{name}").trigger(**(trigger or DEFAULT_TRIGGER)).start()
+            for name, rows in parts.items()]
+
+
+def enquiries_without_documents(spark: SparkSession, state_dir: str, as_of: datetime) -> DataFrame:
+    """Enquiries whose 30 days after completion are over at ``as_of`` without a document dated within them.
+
+    One row per distinct enquiry and completion time, with ``due_at``.
+    """
+    enquiries = append_sink_rows(spark, f"{state_dir}/enquiries", "enquiry_no string, enquiry_completed_date timestamp_ntz")
+    documents = append_sink_rows(spark, f"{state_dir}/documents", "sz_application_no string, dt_doc_date timestamp_ntz")
+    due = enquiries.distinct().withColumn("due_at", F.expr(f"enquiry_completed_date + {WAIT}")).where(F.col("due_at") <= run_timestamp(as_of))
+    return due.join(documents.distinct(), (F.col("enquiry_no") == F.col("sz_application_no"))
+                    & F.col("dt_doc_date").between(F.col("enquiry_completed_date"), F.col("due_at")), "left_anti")
+
+
 def upsert_deferral_stream(holds: DataFrame, reasons: DataFrame, conditions: DataFrame, proposals: DataFrame | None,
                            store: SnapshotStore, as_of: datetime, checkpoint: str,
                            report: str = "tbl_trn_deferral", trigger: dict | None = None) -> StreamingQuery:

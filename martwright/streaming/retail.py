@@ -90,6 +90,39 @@ def current_customer_activity(spark: SparkSession, state_dir: str) -> DataFrame:
     return _activity_log(state_dir).current(spark)
 
 
+# -- orders that arrive again ----------------------------------------------------
+
+CURRENT_ORDERS_SCHEMA = "id bigint, latest struct<stage:int,order_date:date,user_id:bigint,status:string>"
+OPEN, COMPLETED, RETURNED = ("placed", "shipped"), ("completed",), ("return_pending", "returned")
+
+
+def _current_orders_log(state_dir: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{state_dir}/current_orders", ["id"], CURRENT_ORDERS_SCHEMA)
+
+
+def maintain_current_orders(orders: DataFrame, state_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the current version of each order from a raw order stream that sends changed orders again.
+
+    The version furthest along the documented statuses counts, whatever the order of arrival; of equal ones that with the
+    latest date, greatest customer and greatest status. A newer version takes the old one's place.
+    """
+    stage = F.coalesce(*[F.when(F.col("status") == s, F.lit(k + 1)) for k, s in enumerate(retail.ORDER_STATUSES)], F.lit(0))
+    version = F.struct(stage.alias("stage"), "order_date", "user_id", "status")  # NULL sorts lowest
+    agg = orders.groupBy("id").agg(F.max(version).alias("latest"))
+    return [_start_keyed(agg, _current_orders_log(state_dir), f"{state_dir}/checkpoints/current_orders",
+                         f"current_orders_{abs(hash(state_dir))}", trigger)]
+
+
+def current_customer_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Order figures per customer (NULL as one) from the current version of each order; replaced versions count nowhere."""
+    orders = _current_orders_log(state_dir).current(spark).select("id", "latest.*")
+    count = lambda name, *statuses: F.count_if(F.coalesce(F.col("status").isin(*statuses), F.lit(False))).alias(name)
+    return orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("number_of_orders"), F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("most_recent_order"), count("open_orders", *OPEN), count("completed_orders", *COMPLETED),
+        count("returned_orders", *RETURNED), F.count_if(F.col("stage") == 0).alias("other_orders"))
+
+
 # -- marts ---------------------------------------------------------------------
 
 def _order_rows_path(state_dir: str) -> str:

@@ -17,7 +17,7 @@ from martwright.sources.seeds import load_seed
 from martwright.sources.snapshots import SnapshotStore
 from martwright.streaming import retail as streams
 from martwright.streaming.changelog import KeyedChangelog
-from martwright.streaming.lending import upsert_deferral_stream
+from martwright.streaming.lending import enquiries_without_documents, maintain_enquiry_documents, upsert_deferral_stream
 from martwright.streaming.sources import read_stream
 from martwright.sources.tables import RETAIL_SCHEMAS
 
@@ -150,3 +150,30 @@ def test_holds_of_one_application_arrive_in_several_batches(spark, tmp_path):
         upsert_deferral_stream(stream, reasons, conditions, None, store, datetime(2024, 2, 15), str(tmp_path / "cp")).awaitTermination()
     rows = store.read("tbl_trn_deferral", DEFERRAL_SCHEMA).collect()
     assert sorted((r.propno or "", r.sl_no) for r in rows) == [("", 97), ("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 98)]
+
+
+def test_orders_arrive_again_in_any_order(spark, tmp_path):
+    """Order 1 moves to another customer, order 2's old version comes last; the stream stops and starts in between."""
+    incoming, state, schema = str(tmp_path / "incoming"), str(tmp_path / "state"), RETAIL_SCHEMAS["raw_orders"]
+    rows = [(1, 7, None, "placed"), (2, 7, None, "returned"), (1, 8, None, "shipped"), (2, 7, None, "placed"), (3, None, None, "Odd")]
+    for part in (rows[:2], rows[2:]):
+        for row in part:
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(incoming)
+        streams.await_all(streams.maintain_current_orders(read_stream(spark, incoming, schema, max_files_per_trigger=1), state))
+    got = {r.user_id: (r.number_of_orders, r.open_orders, r.returned_orders, r.other_orders) for r in
+           streams.current_customer_orders(spark, state).collect()}
+    assert got == {7: (1, 0, 1, 0), 8: (1, 1, 0, 0), None: (1, 0, 0, 1)}
+
+
+def test_documents_before_and_after_their_enquiry(spark, tmp_path):
+    """Both streams stop and start in between; the document of enquiry B is a day late."""
+    day = lambda n: datetime(2024, 1, 1 + n % 31, 10) if n < 31 else datetime(2024, 2, n - 30, 10)
+    root, schemas = str(tmp_path), ("enquiry_no string, enquiry_completed_date timestamp_ntz", "sz_application_no string, dt_doc_date timestamp_ntz")
+    runs = [([("A", day(0)), ("B", day(0))], [("C", day(30))]), ([("C", day(0)), ("A", day(0)), ("D", None)], [("B", day(31)), ("A", None)])]
+    for parts in runs:
+        for name, rows, schema in zip("ed", parts, schemas):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        streams.await_all(maintain_enquiry_documents(*[read_stream(spark, f"{root}/{n}", s) for n, s in zip("ed", schemas)], f"{root}/state"))
+    found = enquiries_without_documents(spark, f"{root}/state", datetime(2024, 3, 1))
+    assert sorted(r.enquiry_no for r in found.collect()) == ["A", "B"]
+    assert enquiries_without_documents(spark, f"{root}/state", datetime(2024, 1, 20)).count() == 0

@@ -12,6 +12,8 @@ CASES = [
     (jobs.customer_mart_stream_job, jobs.CUSTOMER_MART_STREAM_SQL),
     (jobs.payments_quality_stream_job, jobs.PAYMENTS_QUALITY_STREAM_SQL),
     (jobs.prospect_keys_stream_job, jobs.PROSPECT_KEYS_STREAM_SQL),
+    (jobs.customer_orders_current_stream_job, jobs.CUSTOMER_ORDERS_CURRENT_STREAM_SQL),
+    (jobs.enquiries_without_documents_stream_job, jobs.ENQUIRIES_WITHOUT_DOCUMENTS_STREAM_SQL),
 ]
 
 
