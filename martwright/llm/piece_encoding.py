@@ -20,17 +20,39 @@ from pyspark.sql import DataFrame
 from martwright.llm.text import blocks, constants, mix
 
 SPACE = "▁"
-PART = 1 << 21       # characters that are encoded at once
+PART = 1 << 20       # characters that are encoded at once
 LONG_WORD = 2048     # a longer word is merged pair by pair, as each round passes over the whole word
 _NONE = np.int32(2**31 - 1)
 _SHIFT = 21          # symbol numbers are below 2 ** 21
 _PLACE = constants(LONG_WORD, 7)
 
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``wanted`` in sorted ``keys``, and which of them are there."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+class Places:
+    """Finds the places of whole numbers in a list, many at a time. A number lies in the first free slot from its hash on."""
+
+    def __init__(self, keys: list[int]):
+        self.bits = max(8, (16 * len(keys)).bit_length())
+        self.key, self.place = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits, np.int32)
+        for place, (key, slot) in enumerate(zip(keys, self._slots(np.array(keys, np.int64)).tolist())):
+            while self.key[slot] >= 0:
+                slot = (slot + 1) % len(self.key)
+            self.key[slot], self.place[slot] = key, place
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of ``wanted``, and which of them are in the list; the others' places mean nothing."""
+        slot = self._slots(wanted)
+        met = self.key[slot]
+        there = met == wanted
+        other = np.flatnonzero(~there & (met >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) % len(self.key)
+            met = self.key[slot[other]]
+            there[other] = met == wanted[other]
+            other = other[(met != wanted[other]) & (met >= 0)]
+        return self.place[slot], there
 
 
 class PieceEncoder:
@@ -52,6 +74,7 @@ class PieceEncoder:
         order = np.unique([-self.library.get_score(i) for i in ids], return_inverse=True)[1]
         rank = dict(zip(ids, order.tolist()))
         self.of_char = np.arange(n, n + 0x110000, dtype=np.int32)
+        self.hash_of_char = mix(np.arange(1, 0x110001))
         for piece, i in pieces.items():
             if len(piece) == 1:
                 self.of_char[ord(piece)] = i
@@ -65,11 +88,13 @@ class PieceEncoder:
                 left, right = symbol(piece[:k]), symbol(piece[k:])
                 if left is not None and right is not None:
                     pairs[left << _SHIFT | right] = (i, rank[i])
-        self.pairs = pairs
-        self.pair_keys = np.array(sorted(pairs) or [-1], np.int64)
-        self.pair_into, self.pair_rank = np.array([pairs.get(k, (0, _NONE)) for k in self.pair_keys.tolist()], np.int32).T
-        joined = {ord(a) << _SHIFT | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}
-        self.joined = np.array(sorted(joined) or [-1], np.int64)
+        self.set_pairs(pairs)
+        self.joined = Places(sorted({ord(a) << _SHIFT | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}))
+
+    def set_pairs(self, pairs: dict[int, tuple[int, int]]) -> None:
+        """What merges: two symbols' numbers as one, with the symbol they become and its rank."""
+        self.pairs, self.known_pairs = pairs, Places(list(pairs))
+        self.pair_into, self.pair_rank = np.array([*pairs.values(), (0, _NONE)], np.int32).T
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row and the number of ids of each text; ``None`` counts as the empty text."""
@@ -92,7 +117,7 @@ class PieceEncoder:
         start = 0
         while len(text) - start > PART:
             end = text.rfind(SPACE, start + 1, start + PART)
-            while end > start and _lookup(self.joined, np.array([ord(text[end - 1]) << _SHIFT | ord(SPACE)]))[1][0] \
+            while end > start and self.joined.find(np.array([ord(text[end - 1]) << _SHIFT | ord(SPACE)]))[1][0] \
                     or end > start and text[end - 1] == SPACE:
                 end = text.rfind(SPACE, start + 1, end)
             if end <= start:
@@ -107,14 +132,14 @@ class PieceEncoder:
         if not len(chars):
             return np.zeros(0, np.int32), np.zeros(len(parts), np.int64)
         cut = np.ones(len(chars), bool)
-        cut[1:] = ~_lookup(self.joined, chars[:-1] << _SHIFT | chars[1:])[1]
+        cut[1:] = ~self.joined.find(chars[:-1] << _SHIFT | chars[1:])[1]
         cut[edge[edge < len(chars)]] = True
         start = np.flatnonzero(cut)
         size = np.diff(start, append=len(chars))
         symbols = self.of_char[chars]
         # Equal words are encoded once; long ones are few and count as different.
         place = np.arange(len(chars)) - np.repeat(start, size)
-        hashes = mix(np.add.reduceat(mix(symbols + 1) * _PLACE[place % LONG_WORD], start)) >> np.uint64(1)
+        hashes = mix(np.add.reduceat(self.hash_of_char[chars] * _PLACE[place % LONG_WORD], start)) >> np.uint64(1)
         long = np.flatnonzero(size > LONG_WORD)
         hashes[long] = (1 << 63) + long.astype(np.uint64)
         codes, kinds = pd.factorize(hashes)
@@ -151,7 +176,7 @@ class PieceEncoder:
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What two symbols merge into, and the rank of that piece (the best is 0)."""
-        at, there = _lookup(self.pair_keys, left.astype(np.int64) << _SHIFT | right)
+        at, there = self.known_pairs.find(left.astype(np.int64) << _SHIFT | right)
         return self.pair_into[at], np.where(there, self.pair_rank[at], _NONE)
 
     def _rounds(self, symbol: np.ndarray, word: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -276,7 +301,9 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``text`` to rows with ``ids``: what the sentencepiece library decodes them to; ``NULL`` gives the empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model).library
+        from sentencepiece import SentencePieceProcessor
+
+        library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)

@@ -45,10 +45,7 @@ def test_words_with_interfering_merges_take_turns(model):
     """A made-up order of merges in which joining one pair makes way for a better one."""
     encoder = PieceEncoder(model)
     a, b, c = 10, 11, 12
-    encoder.pairs = {b << 21 | c: (20, 5), a << 21 | 20: (21, 1), 21 << 21 | b: (22, 2)}
-    keys = sorted(encoder.pairs)
-    encoder.pair_keys = piece_encoding.np.array(keys)
-    encoder.pair_into, encoder.pair_rank = piece_encoding.np.array([encoder.pairs[k] for k in keys], "int32").T
+    encoder.set_pairs({b << 21 | c: (20, 5), a << 21 | 20: (21, 1), 21 << 21 | b: (22, 2)})
     word = piece_encoding.np.array([a, b, c, b, c], "int32")
     ids, sizes = encoder._encode_words(word, piece_encoding.np.array([0]), piece_encoding.np.array([5]))
     assert ids.tolist() == encoder._in_turn(word.tolist()) == [22, c]
