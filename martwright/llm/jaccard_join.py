@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.graph import connected_components
@@ -34,19 +34,18 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(found[a:b])
 
 
-def signatures(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of parts of a set; any two different sets that are linked share at least one.
+def set_parts(found: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """A set cut into parts, once for each size class that sets linked with it can be in.
 
-    For each size class that linked sets can be in, hashes are dealt into as many
-    parts for every set. Two linked sets differ in at most ``differ`` hashes and
-    so in as many parts; all other parts are equal. With all parts in one order,
-    the first ``differ + 1`` of both sets then have an equal one. Parts of many
-    hashes come first, as unrelated sets hardly share those.
+    Gives the class, in how many parts two linked sets can differ at most, and
+    hashes and sizes of all parts. In a class, hashes are dealt into as many
+    parts for every set. Linked sets differ in few hashes and so in at most as
+    many parts. If all parts are put in one order, whatever it is, the first of
+    both sets, one more than can differ, hold an equal one.
     """
     n = len(found)
     largest = 100 * n // percent
     values = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
-    out = [np.zeros(0, np.uint64)]
     for bits in range(n.bit_length(), largest.bit_length() + 1) if n else ():
         top = (1 << bits) - 1
         differ = (100 - percent) * (n + min(largest, top)) // (100 + percent)
@@ -54,9 +53,19 @@ def signatures(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             parts = top * (100 - percent) // min(65, percent) + 2
             size = np.bincount(((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), minlength=parts)
             ends = np.cumsum(size)
-            inside = mix(values[ends] - values[ends - size] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(bits << 40)))
-            rank = (255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56) | inside >> np.uint64(8)
-            out.append(np.partition(rank, differ)[:differ + 1])
+            yield bits, differ, mix(values[ends] - values[ends - size]
+                                    + mix(np.arange(parts, dtype=np.uint64) + np.uint64(bits << 40))), size
+
+
+def signatures(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of parts of a set; any two different sets that are linked share at least one.
+
+    Parts of many hashes come first, as unrelated sets hardly share those.
+    """
+    out = [np.zeros(0, np.uint64)]
+    for _, differ, inside, size in set_parts(found, percent):
+        rank = (255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56) | inside >> np.uint64(8)
+        out.append(np.partition(rank, differ)[:differ + 1])
     return np.concatenate(out)
 
 
@@ -80,6 +89,36 @@ def sketch(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataF
         run, "doc_id bigint, n_shingles bigint, k1 bigint, k2 bigint, parts array<bigint>")
 
 
+def all_parts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, class, differ, parts``: a row for each document and size class of :func:`set_parts`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in blocks(batch):
+                found = [(i, *cut) for i, s in zip(rows.column("doc_id").to_pylist(), shingle_sets(rows.column("text"), words))
+                         for cut in set_parts(s, percent)]
+                if found:
+                    ids, classes, differ, parts, _ = zip(*found)
+                    offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids, pa.int64()), pa.array(classes, pa.int32()), pa.array(differ, pa.int64()),
+                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(np.int64)))],
+                        ["doc_id", "class", "differ", "parts"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, class int, differ bigint, parts array<bigint>")
+
+
+def rarest_parts(parts: DataFrame) -> DataFrame:
+    """``doc_id, part``: of each document and class the parts that fewest documents have, one more than can differ.
+
+    Text that many otherwise unrelated documents share gives them common parts, which come last here.
+    """
+    posts = parts.select("doc_id", "class", "differ", F.explode("parts").alias("part"))
+    common = posts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    order = Window.partitionBy("doc_id", "class").orderBy(F.coalesce("n", F.lit(1)), "part")
+    return (posts.join(common, "part", "left").withColumn("nth", F.row_number().over(order))
+            .where("nth <= differ + 1 AND n > 1").select("doc_id", "part"))
+
+
 class _Groups:
     """Union-find over a crowd's sets."""
 
@@ -204,11 +243,20 @@ def jaccard_components(docs: DataFrame, work: str, words: int = WORDS, percent:
     some = sketches.where("n_shingles > 0")
     first = stored(some.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep")), "sets")
     reps = some.join(first.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    posts = reps.select("doc_id", F.explode("parts").alias("part"))
-    hubs = stored(posts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                  .where("hub < last").select("part", "hub"), "hubs")
-    near = posts.join(hubs, "part").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(near, f"{work}/clusters").withColumnsRenamed({"id": "doc_id", "component": "cluster"})
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+    def clustered(posts: DataFrame, name: str) -> DataFrame:
+        """``doc_id, cluster`` of the documents that share a part with another one, directly or by others."""
+        hubs = stored(posts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+                      .where("hub < last").select("part", "hub"), f"{name}-hubs")
+        near = posts.join(hubs, "part").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+        return connected_components(near, f"{work}/{name}").withColumnsRenamed({"id": "doc_id", "component": "cluster"})
+
+    clusters = clustered(reps.select("doc_id", F.explode("parts").alias("part")), "clusters")
+    large = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PAGE).select("cluster")
+    # Common text can tie unrelated documents together: large clusters are formed anew, from their rarest parts.
+    parts = stored(all_parts(texts.join(clusters.join(large, "cluster", "left_semi"), "doc_id", "left_semi"), words, percent), "parts")
+    clusters = clusters.join(large, "cluster", "left_anti").unionByName(clustered(rarest_parts(parts), "rare-clusters"))
     members = stored(clusters.join(sketches.select("doc_id", "n_shingles"), "doc_id"), "members")
     crowds = stored(_crowds(members, percent), "crowds")
 
@@ -218,8 +266,7 @@ def jaccard_components(docs: DataFrame, work: str, words: int = WORDS, percent:
         root = ids[tree_join(sets, group.column("side").to_numpy(), percent)]
         return pa.table({"a": ids[root != ids], "b": root[root != ids]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(crowds, "doc_id")
-    links = texts.groupBy("crowd").applyInArrow(join, "a bigint, b bigint")
+    links = texts.join(crowds, "doc_id").groupBy("crowd").applyInArrow(join, "a bigint, b bigint")
     linked = connected_components(links, f"{work}/components").withColumnsRenamed({"id": "rep", "component": "_component"})
     of_set = stored(first.join(linked, "rep", "left").select("k1", "k2", F.coalesce("_component", "rep").alias("component_id")), "classes")
     return (sketches.select("doc_id", "n_shingles", "k1", "k2").join(of_set, ["k1", "k2"], "left")

@@ -66,6 +66,17 @@ def test_no_pair_at_the_limit_is_lost(spark, tmp_path):
     assert [r for r in rows if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_common_text_does_not_bring_unrelated_documents_together(spark, tmp_path):
+    """2,000 documents share a third of their words; only three of them are copies with a changed word."""
+    common = " ".join(f"c{i}" for i in range(100))
+    docs = [(k, f"{common} " + " ".join(f"{k}x{i}" for i in range(200))) for k in range(2000)]
+    docs += [(5000 + k, docs[k][1] + " end") for k in (3, 4, 5)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4)
+    rows = jaccard_components(frame, str(tmp_path / "w")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k % 5000 for k, _ in docs}
+    assert spark.read.parquet(str(tmp_path / "w" / "crowds")).count() < 20
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(4)
     for percent in (50, 80, 85, 99):
