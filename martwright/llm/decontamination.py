@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.text import Words, blocks, constants, mix, slices, split_words
+from martwright.session import ensure_checkpoint_dir
 
 GRAM = 5
 AT_ONCE = 1 << 20  # matches, and words laid over each other, that are in memory at a time
@@ -126,8 +127,9 @@ def _runs(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scan(docs: DataFrame, items: pa.Table, span: int) -> DataFrame:
-    """One pass over the documents with the given items."""
+    """One pass over the documents with the given items; columns of ``docs`` other than ``text`` are passed on."""
     texts, ids = items.column("text").combine_chunks(), items.column("item_id").combine_chunks()
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Items(texts, span)
@@ -141,14 +143,13 @@ def _scan(docs: DataFrame, items: pa.Table, span: int) -> DataFrame:
                 spans = pa.StructArray.from_arrays([pa.array(begin - words.first[owner]),
                                                     pa.array(end + 1 - words.first[owner])], ["start", "end"])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.diff(words.first)),
+                    [*map(rows.column, others), pa.array(np.diff(words.first)),
                      pa.ListArray.from_arrays(cut(owner), spans),
                      pa.ListArray.from_arrays(cut(text), ids.take(pa.array(item)).cast(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items"])
+                    [*others, "n_words", "spans", "items"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in others)
+    return docs.mapInArrow(run, f"{kinds}n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, span: int = 10,
@@ -162,21 +163,30 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, span: int = 10,
     Repeated items count once; an item without id marks words but isn't listed.
 
     The items go to all tasks. Beyond ``block_chars`` characters they are dealt
-    into blocks of about that size, and the documents are read once per block.
+    into blocks of about that size, and the documents are read once per block, one
+    block after the other, so that neither the driver nor a task holds more than
+    one. What the blocks find is put together by the documents' texts; repeated
+    and missing ids do no harm.
     """
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n = total // block_chars + 1
     items = benchmark.select("item_id", "text").where(F.length("text") > 0).distinct()
-    block = F.pmod(F.xxhash64("text"), F.lit(n))
-    passes = [_scan(docs, items.where(block == k).toArrow(), span) for k in range(n)]
+    docs = docs.select("doc_id", "text")
     if n == 1:
-        return passes[0].withColumn("items", F.array_distinct(F.filter("items", F.isnotnull)))
-    joined = reduce(DataFrame.unionByName, passes).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_distinct(F.filter(F.flatten(F.collect_list("items")), F.isnotnull)).alias("items"))
-    merged = """aggregate(spans, cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
+        return _scan(docs, items.toArrow(), span).withColumn("items", F.array_distinct(F.filter("items", F.isnotnull)))
+    ensure_checkpoint_dir(docs.sparkSession)
+    keys = ["k1", "k2"]
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
+    block = F.pmod(F.xxhash64("text"), F.lit(n))
+    passes = [_scan(docs.select("text", *keys), items.where(block == k).toArrow(), span)
+              .where(F.size("spans") > 0).dropDuplicates(keys).checkpoint() for k in range(n)]
+    merged = """aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
         CASE WHEN size(done) > 0 AND element_at(done, -1).end >= x.start
              THEN concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                          'end', greatest(element_at(done, -1).end, x.end))))
              ELSE concat(done, array(x)) END)"""
-    return joined.withColumn("spans", F.expr(merged))
+    found = reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(
+        F.expr(merged).alias("spans"), F.array_distinct(F.filter(F.flatten(F.collect_list("items")), F.isnotnull)).alias("items"))
+    sizes = _scan(docs, items.limit(0).toArrow(), span).select("doc_id", "n_words", *keys)
+    none = lambda column: F.coalesce(column, F.array().cast(found.schema[column].dataType)).alias(column)
+    return sizes.join(found, keys, "left").select("doc_id", "n_words", none("spans"), none("items"))

@@ -65,6 +65,19 @@ def test_same_as_brute_force_with_one_block_and_with_several(spark):
         assert sum(bool(x[1]) for x in got.values()) > 20
 
 
+def test_repeated_and_missing_ids(spark):
+    """Rows keep their own results whatever their ids, with one block of items and with several."""
+    rng = random.Random(4)
+    items = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(12))) for i in range(9)]
+    docs = [(1, "a b"), (1, items[0][1]), (1, items[0][1]), (None, f"x {items[1][1]}"), (None, None), (1, f"{items[2][1]} {items[3][1]}")]
+    want = sorted([(2, 0, []), (12, 12, ["0"]), (12, 12, ["0"]), (13, 12, ["1"]), (0, 0, []), (24, 24, ["2", "3"])])
+    for chars in (10**6, 200):
+        rows = find_benchmark_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                    spark.createDataFrame(items, "item_id bigint, text string"), block_chars=chars).collect()
+        assert sorted((r.n_words, sum(s.end - s.start for s in r.spans), sorted(r["items"])) for r in rows) == want
+        assert sorted(r.doc_id is None for r in rows) == [False] * 4 + [True] * 2
+
+
 def test_benchmark_of_five_word_items_only(spark):
     rng = random.Random(2)
     say = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
