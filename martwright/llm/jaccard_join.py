@@ -112,11 +112,12 @@ def rarest_parts(parts: DataFrame) -> DataFrame:
 
     Text that many otherwise unrelated documents share gives them common parts, which come last here.
     """
-    posts = parts.select("doc_id", "class", "differ", F.explode("parts").alias("part"))
+    # What a document has alone comes first and meets nobody: it only takes places, so it need not be sorted.
+    posts = parts.select("doc_id", "class", (F.col("differ") + 1 - F.size("parts")).alias("spare"), F.explode("parts").alias("part"))
     common = posts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    order = Window.partitionBy("doc_id", "class").orderBy(F.coalesce("n", F.lit(1)), "part")
-    return (posts.join(common, "part", "left").withColumn("nth", F.row_number().over(order))
-            .where("nth <= differ + 1 AND n > 1").select("doc_id", "part"))
+    own = Window.partitionBy("doc_id", "class")
+    return (posts.join(common, "part").withColumn("nth", F.row_number().over(own.orderBy("n", "part")))
+            .withColumn("common", F.count(F.lit(1)).over(own)).where("nth <= spare + common").select("doc_id", "part"))
 
 
 class _Groups:
@@ -243,7 +244,6 @@ def jaccard_components(docs: DataFrame, work: str, words: int = WORDS, percent:
     some = sketches.where("n_shingles > 0")
     first = stored(some.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep")), "sets")
     reps = some.join(first.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
     def clustered(posts: DataFrame, name: str) -> DataFrame:
         """``doc_id, cluster`` of the documents that share a part with another one, directly or by others."""
@@ -253,6 +253,9 @@ def jaccard_components(docs: DataFrame, work: str, words: int = WORDS, percent:
         return connected_components(near, f"{work}/{name}").withColumnsRenamed({"id": "doc_id", "component": "cluster"})
 
     clusters = clustered(reps.select("doc_id", F.explode("parts").alias("part")), "clusters")
+    # The whole corpus is shuffled once, to keep the texts that can be linked.
+    texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+                   .join(clusters, "doc_id", "left_semi"), "texts")
     large = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PAGE).select("cluster")
     # Common text can tie unrelated documents together: large clusters are formed anew, from their rarest parts.
     parts = stored(all_parts(texts.join(clusters.join(large, "cluster", "left_semi"), "doc_id", "left_semi"), words, percent), "parts")
