@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.quality import (approx_distinct_profile, check_accepted_values, check_not_null,
                                           check_relationship, check_unique)
+from martwright.operators.sketches import KeyHistory, orphan_shares
 from martwright.plans import quarantine, retail, revenue
 from martwright.session import fresh_dir
 from martwright.sources.catalog import ensure_database, materialize_table, materialize_view
@@ -334,3 +335,44 @@ def retail_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "retail-quarantine")
     ensure_database(spark, "retail_accepted", root)
     return quarantine.quarantine_build(*_raw(spark, data_dir), database="retail_accepted", root=root)
+
+
+ORPHAN_SHARES_SQL = """
+WITH r AS (
+  SELECT 'raw_payments' AS table_name, 'order_id' AS column_name, 'raw_orders' AS parent_table, 'id' AS parent_column,
+         count(DISTINCT order_id) AS keys, count(DISTINCT order_id) FILTER (WHERE order_id NOT IN (SELECT id FROM raw_orders WHERE id IS NOT NULL)) AS orphan_keys
+  FROM raw_payments
+  UNION ALL SELECT 'raw_orders', 'user_id', 'raw_customers', 'id', count(DISTINCT user_id),
+         count(DISTINCT user_id) FILTER (WHERE user_id NOT IN (SELECT id FROM raw_customers WHERE id IS NOT NULL)) FROM raw_orders
+  UNION ALL SELECT 'raw_orders', 'id', 'raw_payments', 'order_id', count(DISTINCT id),
+         count(DISTINCT id) FILTER (WHERE id NOT IN (SELECT order_id FROM raw_payments WHERE order_id IS NOT NULL)) FROM raw_orders
+  UNION ALL SELECT 'raw_customers', 'id', 'raw_orders', 'user_id', count(DISTINCT id),
+         count(DISTINCT id) FILTER (WHERE id NOT IN (SELECT user_id FROM raw_orders WHERE user_id IS NOT NULL)) FROM raw_customers)
+SELECT *, CAST(orphan_keys AS DOUBLE) / nullif(keys, 0) AS orphan_share FROM r
+"""
+
+
+def orphan_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without order, orders without customer or payment, and customers without order, estimated in one scan per table."""
+    customers, orders, payments = _raw(spark, data_dir)
+    return orphan_shares({"raw_customers": customers, "raw_orders": orders, "raw_payments": payments}, [
+        ("raw_payments", "order_id", "raw_orders", "id"), ("raw_orders", "user_id", "raw_customers", "id"),
+        ("raw_orders", "id", "raw_payments", "order_id"), ("raw_customers", "id", "raw_orders", "user_id")])
+
+
+MONTHLY_KEY_COUNTS_SQL = """
+WITH o AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, id, user_id FROM raw_orders),
+m AS (SELECT month, count(*) AS rows, count(DISTINCT id) AS id_count, count(DISTINCT user_id) AS user_id_count FROM o GROUP BY month)
+SELECT month, rows, id_count,
+  (SELECT count(DISTINCT id) FROM o WHERE o.month IS NULL OR o.month <= m.month) AS id_to_date, user_id_count,
+  (SELECT count(DISTINCT user_id) FROM o WHERE o.month IS NULL OR o.month <= m.month) AS user_id_to_date
+FROM m
+"""
+
+
+def monthly_key_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and ordering customers per month and to date, from stored daily sketches."""
+    orders = read_table(spark, data_dir, "raw_orders").select("id", "user_id", "order_date")
+    history = KeyHistory(spark, fresh_dir(spark, "order-keys"), ["id", "user_id"])
+    history.add("orders", orders, "order_date")
+    return history.months()

@@ -23,6 +23,8 @@ CASES = [
     (jobs.payment_reconciliation_job, jobs.PAYMENT_RECONCILIATION_SQL),
     (jobs.customer_cohort_revenue_job, jobs.CUSTOMER_COHORT_REVENUE_SQL),
     (jobs.retail_quarantine_job, jobs.RETAIL_QUARANTINE_SQL),
+    (jobs.orphan_shares_job, jobs.ORPHAN_SHARES_SQL),
+    (jobs.monthly_key_counts_job, jobs.MONTHLY_KEY_COUNTS_SQL),
 ]
 
 
