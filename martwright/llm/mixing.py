@@ -94,7 +94,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it."""
-    taken = mix_sources(docs, **settings).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it.
+
+    Rows that share a ``doc_id``, or have none, are each taken as often as the one of them that is taken most.
+    """
+    taken = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns]))

@@ -55,6 +55,12 @@ def test_mix_is_near_its_targets_and_repeats(spark):
     assert counts == {k: r.copies for k, r in first.items() if r.copies}
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b", "s")] * 3 + [(None, "c d", "s")] * 2 + [(2, "e", "s")], "doc_id bigint, text string, source string")
+    mixed = mixed_documents(docs).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in mixed} == {1: 3, None: 2, 2: 1}
+
+
 def test_no_documents_and_no_words(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert mix_sources(docs).count() == 0
