@@ -12,6 +12,7 @@ from martwright.functions import run_timestamp
 from martwright.operators.refresh import DIGITAL_CHANNEL, replace_by_key
 from martwright.operators.relational import filter_current_month, restrict_to_keys
 from martwright.plans import lending
+from martwright.sources.buckets import BucketedReport
 from martwright.sources.snapshots import SnapshotStore
 from martwright.streaming.changelog import KeyedChangelog, append_sink_rows
 from martwright.streaming.retail import DEFAULT_TRIGGER
@@ -77,18 +78,19 @@ def enquiries_without_documents(spark: SparkSession, state_dir: str, as_of: date
 
 
 def upsert_deferral_stream(holds: DataFrame, reasons: DataFrame, conditions: DataFrame, proposals: DataFrame | None,
-                           store: SnapshotStore, as_of: datetime, checkpoint: str,
+                           store: SnapshotStore | BucketedReport, as_of: datetime, checkpoint: str,
                            report: str = "tbl_trn_deferral", trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving payment holds into the published deferral snapshot, by application.
 
     An application's holds may arrive in any number of batches: all arrived
     holds are kept beside the checkpoint, and the report rows of each
     application in a batch are rebuilt from all of its holds. They replace its
-    published rows; a new snapshot version is published per batch. With
-    ``proposals`` only listed applications are updated. Holds without an
-    application number change nothing. A batch replayed after a crash counts
-    once and re-applies the same replacement, so a restart neither loses nor
-    repeats an update.
+    published rows; a new snapshot version is published per batch, which writes
+    the whole report, or with a :class:`BucketedReport` as ``store`` only the
+    buckets of the batch's applications. With ``proposals`` only listed
+    applications are updated. Holds without an application number change
+    nothing. A batch replayed after a crash counts once and re-applies the same
+    replacement, so a restart neither loses nor repeats an update.
     """
     arrived = KeyedChangelog(f"{checkpoint.rstrip('/')}-arrived", ["szloanapplnno"], holds.schema)
 
@@ -99,7 +101,10 @@ def upsert_deferral_stream(holds: DataFrame, reasons: DataFrame, conditions: Dat
         keys = touched.select(F.col("szloanapplnno").alias("propno")).distinct().persist()
         known = arrived.updates(batch.sparkSession).drop("batch")
         fresh = lending.deferral_rows(known, reasons, conditions, keys, as_of)
-        store.refresh(report, lending.DEFERRAL_SCHEMA, lambda prior: replace_by_key(prior, fresh, keys, "propno"))
+        if isinstance(store, BucketedReport):
+            store.replace(keys, fresh)
+        else:
+            store.refresh(report, lending.DEFERRAL_SCHEMA, lambda prior: replace_by_key(prior, fresh, keys, "propno"))
         keys.unpersist()
 
     return (holds.writeStream.queryName(f"deferral_upsert_{abs(hash(checkpoint))}").foreachBatch(upsert)

@@ -14,6 +14,7 @@ from martwright.plans import retail
 from martwright.plans.lending import DEFERRAL_SCHEMA
 from martwright.sources.catalog import SchemaMismatchError, ensure_database, materialize_table, register_source
 from martwright.sources.seeds import load_seed
+from martwright.sources.buckets import BucketedReport
 from martwright.sources.snapshots import SnapshotStore
 from martwright.streaming import retail as streams
 from martwright.streaming.changelog import KeyedChangelog
@@ -131,14 +132,17 @@ def test_source_with_one_bad_file_fails(spark, tmp_path):
         register_source(spark, "parts_test", "t", path, "id bigint, name string", str(tmp_path / "db"))
 
 
-def test_holds_of_one_application_arrive_in_several_batches(spark, tmp_path):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_holds_of_one_application_arrive_in_several_batches(spark, tmp_path, bucketed):
     schema = "szloanapplnno string, isrno int, szdoccode string, szreasoncode string, iholdpercent int, " \
              "fholdamount decimal(18,2), creleasedyn string, dtreleased timestamp_ntz"
     reasons = spark.createDataFrame([("R1", "HP", "late")], "sz_reason_code string, sz_reason_type_code string, sz_reason_desc string")
     conditions = spark.createDataFrame([], "szsystemname string, szcondition string, szdesc string")
-    store, incoming = SnapshotStore(spark, str(tmp_path / "snapshots")), str(tmp_path / "incoming")
+    incoming, name = str(tmp_path / "incoming"), "tbl_trn_deferral"
+    store = (BucketedReport(spark, str(tmp_path / "buckets"), name, DEFERRAL_SCHEMA, "propno", 8) if bucketed
+             else SnapshotStore(spark, str(tmp_path / "snapshots")))
     old = [("A", 99), ("B", 98), (None, 97)]
-    store.publish("tbl_trn_deferral", spark.createDataFrame(old, "propno string, sl_no int").selectExpr(
+    store.publish(*[] if bucketed else [name], spark.createDataFrame(old, "propno string, sl_no int").selectExpr(
         "propno", "sl_no", *[f"cast(null as {t}) as {n}" for n, t in (
             ("document_name", "string"), ("hold_reason", "string"), ("hold_percent", "int"), ("hold_amount", "decimal(18,2)"),
             ("hold_release_status", "string"), ("hold_released_date", "timestamp_ntz"), ("update_on", "timestamp_ntz"))]))
@@ -148,7 +152,7 @@ def test_holds_of_one_application_arrive_in_several_batches(spark, tmp_path):
             spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(incoming)
         stream = read_stream(spark, incoming, schema, max_files_per_trigger=1)
         upsert_deferral_stream(stream, reasons, conditions, None, store, datetime(2024, 2, 15), str(tmp_path / "cp")).awaitTermination()
-    rows = store.read("tbl_trn_deferral", DEFERRAL_SCHEMA).collect()
+    rows = (store.read() if bucketed else store.read(name, DEFERRAL_SCHEMA)).collect()
     assert sorted((r.propno or "", r.sl_no) for r in rows) == [("", 97), ("A", 1), ("A", 2), ("A", 3), ("A", 4), ("B", 98)]
 
 
