@@ -1,7 +1,8 @@
 """From raw documents to token files, in stages that each work on what the last one kept.
 
 Each stage takes ``(spark, docs, data_dir)``; ``docs`` has the columns of the
-documents table. All stages but the last return those columns again.
+documents table. All stages but the last return those columns again. Rows with one
+``doc_id`` stay or go together, and so do those without: they stay if one of them does.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from martwright.session import fresh_dir
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``, a table of few bytes a row."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = ids.select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share five-word sequences to 80 % or more, keep the one with the smallest id."""
     classes = jaccard_components(docs, fresh_dir(spark, "pipeline-jaccard"), words=5, percent=80)
-    return _keep(docs, classes.where("doc_id = component_id"))
+    return _keep(docs, classes.where("doc_id <=> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
