@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from martwright.llm import jaccard_join
 from martwright.llm.graph import connected_components
-from martwright.llm.jaccard_join import jaccard_components, signatures, tree_join
+from martwright.llm.jaccard_join import jaccard_components, signatures, texts_of, tree_join
 
 
 def _components(n, linked):
@@ -112,3 +113,15 @@ def test_components(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert jaccard_components(spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path / "x")).count() == 0
+
+
+def test_corpus_stays_in_place_when_few_texts_can_be_linked(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+        texts = texts_of(docs, spark.createDataFrame([(3, 3), (7, 3)], "doc_id bigint, cluster bigint"))
+        assert sorted(r.doc_id for r in texts.collect()) == [3, 7]
+        assert "hashpartitioning" not in texts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
