@@ -13,11 +13,14 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from martwright.functions import run_timestamp, varchar
 
 # Row bound under which a lookup master is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+# Bits that stand for the keys of a list when rows are sifted before a join.
+KEY_BITS = 1 << 27
 
 
 def _cols(on: str | Sequence[str]) -> list[str]:
@@ -105,12 +108,32 @@ def _key_frame(keys: DataFrame, name: str) -> DataFrame:
     return keys.select(F.col(keys.columns[0]).alias(name))
 
 
+def drop_most_unlisted(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Drop most rows whose ``on`` is not listed, and none that is, before a join that shuffles the rest.
+
+    The first column of ``keys`` sets bits at its hashes, in bitmaps of 16 MB at most that every task
+    gets, however long the list is. Keys of other types than ``on`` can be equal with different hashes; then all rows stay.
+    """
+    kind = keys.schema[0].dataType
+    if kind != df.schema[on].dataType or not (isinstance(kind, IntegralType) or kind == StringType()):
+        return df
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+    bits = (keys.select(place(keys.columns[0]).alias("_bit")).groupBy(F.expr("_bit DIV 32768").alias("_bitmap"))
+            .agg(F.expr("bitmap_construct_agg(_bit % 32768)").alias("_set")))
+    columns = df.columns
+    marked = df.withColumn("_place", place(on))
+    found = F.expr("_bitmap = _place DIV 32768 AND (shiftright(CAST(conv(hex(substring(_set, "
+                   "CAST(_place % 32768 DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(_place % 8 AS INT)) & 1) = 1")
+    return marked.join(F.broadcast(bits), found, "left_semi").select(*columns)
+
+
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` equals some value of ``keys`` (a semi-join).
 
     Each row appears once however often its key is listed; NULL never matches.
     """
     k = _key_frame(keys, "_restrict_key")
+    df = drop_most_unlisted(df, keys, on)
     return df.join(k, df[on] == k["_restrict_key"], "left_semi")
 
 

@@ -17,7 +17,7 @@ from martwright.operators import (check_accepted_values, check_not_null, check_r
                                   join_theta_left, join_with_multiplicity, latest_per_key, layered_refresh,
                                   lookup_typed_code, pivot_sum, replace_by_key, self_join_composite)
 from martwright.operators.refresh import changes_by_key
-from martwright.operators.relational import small_frames
+from martwright.operators.relational import drop_most_unlisted, restrict_to_keys, small_frames
 from martwright.plans import lending
 
 
@@ -265,3 +265,19 @@ def test_changes_by_key(spark):
     assert sorted(tuple(r) for r in out.collect()) == [
         ("a", "rebuilt", 1, 2, 1, 0), ("b", "removed", 1, 0, 0, 1), ("c", "carried", 1, 1, 0, 0), ("d", "added", 0, 1, 1, 0),
         ("e", "rebuilt", 1, 1, 0, 0)]
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_rows_are_sifted_before_the_join_with_listed_keys(spark, kind):
+    df = spark.range(-5_000, 5_000).select(F.col("id").cast(kind).alias("k"), "id").unionByName(
+        spark.createDataFrame([(None, 0)], f"k {kind}, id bigint"))
+    keys = spark.range(-5_000, 5_000, 10).select(F.col("id").cast(kind)).unionByName(spark.createDataFrame([(None,)], f"id {kind}"))
+    sifted = drop_most_unlisted(df, keys, "k")
+    assert 1_000 <= sifted.count() < 1_100
+    listed = [(r.k, r.id) for r in restrict_to_keys(df, keys, "k").collect()]
+    assert sorted(i for _, i in listed) == list(range(-5_000, 5_000, 10)) and None not in [k for k, _ in listed]
+
+
+def test_keys_of_another_type_still_match(spark):
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    assert [r.k for r in restrict_to_keys(df, spark.createDataFrame([(2,)], "k bigint"), "k").collect()] == [2]
