@@ -26,7 +26,7 @@ from martwright.functions import (decode_values, full_name, normalize_numeric_id
                                   run_timestamp, text_prefix, text_to_int)
 from martwright.operators.refresh import changes_by_key, layered_refresh, prospect_keys, replace_by_key
 from martwright.operators.relational import (anti_join, broadcast_all_if_small, broadcast_if_small, conform_types,
-                                             count_matches, join_theta_left, lookup_composite, lookup_typed_code,
+                                             count_matches, drop_most_unlisted, join_theta_left, lookup_composite, lookup_typed_code,
                                              per_key, project_rename, restrict_to_keys, self_join_composite,
                                              small_frames)
 from martwright.operators.windows import global_sequence, latest_per_key
@@ -295,6 +295,7 @@ def deviation_report(deviations: DataFrame, masters: dict[str, DataFrame], propo
     k1, k2 = _keys(proposal_keys), _keys(prospects)
     marks = per_key(k1.withColumn("_late", F.lit(False)).unionByName(k2.withColumn("_late", F.lit(True))),
                     ["propno"], F.max("_late").alias("_late"))
+    deviations = drop_most_unlisted(deviations, _keys(k1, k2), "sz_application_no")
     listed = deviations.join(marks, deviations["sz_application_no"] == marks["propno"]).select(*deviations.columns, "_late")
     return replace_by_key(prior, deviation_rows(listed, masters, as_of, F.col("_late")), _keys(k1, k2), "propno")
 
@@ -330,6 +331,7 @@ def reference_rows(references: DataFrame, addresses: DataFrame, cities: DataFram
     columns. ``names`` are lookups already prepared by :func:`latest_names`.
     """
     comp = ["sz_application_no", "sz_ref_type", "i_srl_no"]
+    references = drop_most_unlisted(references, keys.select("propno"), "sz_application_no")
     selected = count_matches(references.select(*comp), keys, ["sz_application_no"], ["propno"])
     ar = self_join_composite(references, selected, comp, times="_times")
     ad = addresses.select("i_address_sr_no", "sz_address_1", "sz_address_2", "sz_landmark", "sz_state", "sz_city",
