@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from martwright.llm import jaccard_join
+from martwright.llm import graph, jaccard_join
 from martwright.llm.graph import connected_components
 from martwright.llm.jaccard_join import jaccard_components, signatures, texts_of, tree_join
 
@@ -101,14 +101,22 @@ def test_tree_on_many_sets():
     assert tree_join(sets, np.zeros(len(sets), np.int64)).tolist() == _components(len(sets), linked)
 
 
-def test_components(spark, tmp_path):
+def test_components(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(110)]
     ids = sorted({x for link in links if link[0] != link[1] for x in link})
     pairs = {frozenset(x) for x in links}
     root = _components(len(ids), lambda a, b: frozenset((ids[a], ids[b])) in pairs)
-    rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), str(tmp_path / "c")).collect()
-    assert sorted(tuple(r) for r in rows) == [(x, ids[r]) for x, r in zip(ids, root)]
+    for block in (graph.BLOCK, 30):
+        monkeypatch.setattr(graph, "BLOCK", block)
+        rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint").repartition(5), str(tmp_path / f"{block}")).collect()
+        assert sorted(tuple(r) for r in rows) == [(x, ids[r]) for x, r in zip(ids, root)]
+
+
+def test_few_links_take_no_rounds(spark, tmp_path):
+    links = spark.range(1, 500).selectExpr("id AS a", "id - 1 AS b")
+    assert {r.component for r in connected_components(links, str(tmp_path / "c")).collect()} == {0}
+    assert sorted(x.name for x in (tmp_path / "c").iterdir()) == ["links", "stars-0"]
 
 
 def test_no_documents(spark, tmp_path):
