@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time, ANSI casts that fail loudly,
 # adaptive execution for runtime join selection, skew splitting and
@@ -26,6 +28,34 @@ DEFAULT_CONF = {
 }
 
 
+# Rows of a table for which a partition is added.
+ROWS_PER_PARTITION = 200_000
+
+
+@contextmanager
+def partitions_for(rows: DataFrame) -> Iterator[None]:
+    """Partitions that keep up with the size of ``rows``, for writes and streams that start inside.
+
+    With a fixed number, what one task sorts and groups grows with the table. Merging
+    partitions by their compressed bytes would undo this, as keys compress well. Smaller
+    tables keep the session's settings, which hold again afterwards.
+    """
+    conf = rows.sparkSession.conf
+    n = rows.count() // ROWS_PER_PARTITION
+    more = {"spark.sql.shuffle.partitions": str(n), "spark.sql.files.minPartitionNum": str(n),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    if n <= int(conf.get("spark.sql.shuffle.partitions")):
+        more = {}
+    before = {name: conf.get(name, None) for name in more}
+    try:
+        for name, value in more.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+
+
 def build_session(app_name: str = "martwright", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the library's defaults."""

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import session
 from martwright.plans import retail
 from martwright.plans.lending import DEFERRAL_SCHEMA
 from martwright.sources.catalog import SchemaMismatchError, ensure_database, materialize_table, register_source
@@ -181,3 +182,16 @@ def test_documents_before_and_after_their_enquiry(spark, tmp_path):
     found = enquiries_without_documents(spark, f"{root}/state", datetime(2024, 3, 1))
     assert sorted(r.enquiry_no for r in found.collect()) == ["A", "B"]
     assert enquiries_without_documents(spark, f"{root}/state", datetime(2024, 1, 20)).count() == 0
+
+
+def test_partitions_follow_the_size_of_a_table(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum", "spark.sql.adaptive.coalescePartitions.enabled")
+    settings = lambda: [spark.conf.get(n, None) for n in names]
+    usual = settings()
+    for rows, inside in ((30, usual), (300, ["30", "30", "false"])):
+        with session.partitions_for(spark.range(rows)):
+            assert settings() == inside
+            tasks = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().rdd.getNumPartitions()
+            assert rows == 30 or tasks == 30
+        assert settings() == usual
