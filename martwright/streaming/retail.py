@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans import retail
+from martwright.session import partitions_for
 from martwright.streaming.changelog import KeyedChangelog, append_sink_rows
 
 ORDER_PAYMENTS_SCHEMA = ("order_id bigint, credit_card_amount decimal(28,2), coupon_amount decimal(28,2), "
@@ -31,6 +32,9 @@ ACTIVITY_SCHEMA = "customer_id bigint, first_order date, most_recent_order date,
 ORDER_ROWS_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string"
 CHECK_FACTS_SCHEMA = "kind string, key string, n bigint"
 
+# Payment ids that one task counts.
+IDS_PER_TASK = 2_000_000
+
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
@@ -174,29 +178,38 @@ def current_customer_mart(spark: SparkSession, customers: DataFrame, state_dir:
 # -- payment data tests --------------------------------------------------------
 
 def _checks_log(state_dir: str) -> KeyedChangelog:
-    return KeyedChangelog(f"{state_dir}/payment_checks", ["kind", "key"], CHECK_FACTS_SCHEMA)
+    return KeyedChangelog(f"{state_dir}/payment_facts", ["kind", "key"], CHECK_FACTS_SCHEMA)
+
+
+def _payment_ids_path(state_dir: str) -> str:
+    return f"{state_dir}/payment_ids"
 
 
 def maintain_payment_checks(payments: DataFrame, orders: DataFrame, state_dir: str,
                             trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the counts behind the payment data tests from a raw payment stream.
 
-    Each payment contributes a fact per check -- its id, its method and, if
-    its order id matches no order of the static ``orders``, an orphan mark --
-    and state counts rows per fact. Counts are sums, so batch boundaries do
-    not change them.
+    Each payment contributes facts -- its method, a mark if it has no id and
+    another if its order id matches no order of the static ``orders`` -- and
+    state counts rows per fact. Counts are sums, so batch boundaries do not
+    change them. Ids are as many as payments, too many for state: they go
+    through the Parquet file sink and are counted when the checks are read.
     """
     known = orders.select(F.col("id").alias("_order_key")).distinct()
     tagged = payments.join(known, payments["order_id"] == known["_order_key"], "left")
     orphan = F.col("order_id").isNotNull() & F.col("_order_key").isNull()
     facts = tagged.select(F.explode(F.array(
-        F.struct(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key")),
+        F.struct(F.when(F.col("id").isNull(), F.lit("id")).alias("kind"), F.lit(None).cast("string").alias("key")),
         F.struct(F.lit("method").alias("kind"), F.col("payment_method").alias("key")),
         F.struct(F.when(orphan, F.lit("orphan")).alias("kind"), F.lit(None).cast("string").alias("key")),
     )).alias("f")).where(F.col("f.kind").isNotNull()).select("f.kind", "f.key")
     agg = facts.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
-    return [_start_keyed(agg, _checks_log(state_dir), f"{state_dir}/checkpoints/payment_checks",
-                         f"payment_checks_{abs(hash(state_dir))}", trigger)]
+    ids = payments.where(F.col("id").isNotNull()).select("id")
+    with partitions_for(orders):
+        return [_start_keyed(agg, _checks_log(state_dir), f"{state_dir}/checkpoints/payment_facts",
+                             f"payment_facts_{abs(hash(state_dir))}", trigger),
+                _start_rows(ids, _payment_ids_path(state_dir), f"{state_dir}/checkpoints/payment_ids",
+                            f"payment_ids_{abs(hash(state_dir))}", trigger)]
 
 
 def current_payment_checks(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -204,12 +217,14 @@ def current_payment_checks(spark: SparkSession, state_dir: str) -> DataFrame:
     facts = _checks_log(state_dir).current(spark)
     kind, key, n = F.col("kind"), F.col("key"), F.col("n")
     totals = facts.agg(
-        F.coalesce(F.sum(F.when((kind == "id") & key.isNull(), n)), F.lit(0)).alias("payment_id_not_null"),
-        F.count_if((kind == "id") & key.isNotNull() & (n > 1)).alias("payment_id_unique"),
+        F.coalesce(F.sum(F.when(kind == "id", n)), F.lit(0)).alias("payment_id_not_null"),
         F.count_if((kind == "method") & key.isNotNull() & ~key.isin(*retail.PAYMENT_METHODS))
         .alias("payment_method_accepted"),
         F.coalesce(F.sum(F.when(kind == "orphan", n)), F.lit(0)).alias("order_id_relationship"))
+    ids = append_sink_rows(spark, _payment_ids_path(state_dir), "id bigint")
+    repeated = (ids.repartition(ids.count() // IDS_PER_TASK + 1, "id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.count_if(F.col("n") > 1).alias("payment_id_unique")))
     names = ["payment_id_not_null", "payment_id_unique", "payment_method_accepted", "order_id_relationship"]
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("violations"))
                                for c in names]))
-    return totals.select(rows.alias("r")).select("r.check", "r.violations")
+    return totals.crossJoin(repeated).select(rows.alias("r")).select("r.check", "r.violations")

@@ -195,3 +195,17 @@ def test_partitions_follow_the_size_of_a_table(spark, monkeypatch):
             tasks = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().rdd.getNumPartitions()
             assert rows == 30 or tasks == 30
         assert settings() == usual
+
+
+def test_payment_checks_keep_no_ids_in_state(spark, tmp_path):
+    incoming, state = str(tmp_path / "incoming"), str(tmp_path / "state")
+    schema = RETAIL_SCHEMAS["raw_payments"]
+    orders = spark.createDataFrame([(10, 1, None, "placed"), (11, 1, None, "placed")], RETAIL_SCHEMAS["raw_orders"])
+    payments = [*PAYMENTS, (None, 10, "coupon", 1), (None, 13, "coupon", 1), (1, None, "coupon", 1)]
+    for i, part in enumerate((payments[:5], payments[5:])):  # payment 5 comes once before the stop and once after it
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{incoming}/part{i}")
+        streams.await_all(streams.maintain_payment_checks(read_stream(spark, f"{incoming}/*", schema), orders, state))
+    assert dict(streams.current_payment_checks(spark, state).collect()) == {
+        "payment_id_not_null": 2, "payment_id_unique": 2, "payment_method_accepted": 2, "order_id_relationship": 2}
+    facts = streams._checks_log(state).current(spark)
+    assert facts.where("kind = 'id'").collect() == [("id", None, 2)]
