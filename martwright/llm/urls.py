@@ -55,10 +55,14 @@ def apply_rules(urls: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
 
 
 def features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams of hosts and, apart from them, of paths, with the numbers of their URLs."""
+    """Buckets of the n-grams of hosts and, apart from them, of paths, with the numbers of their URLs.
+
+    All digits count as 0: running numbers in names and paths say nothing about their subject.
+    """
     found = []
     for k, part in enumerate((hosts, paths)):
         data, offsets = text_bytes(part)
+        data = np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data)
         grams, owner = ngrams(data, offsets[:-1], offsets[1:], NGRAMS, BUCKETS)
         found.append((grams + k * BUCKETS, owner))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
